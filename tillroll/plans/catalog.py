@@ -16,6 +16,7 @@ from tillroll.functions.text import WHITESPACE_CODE_POINTS, fold_key
 from tillroll.operators.graph import connected_components
 from tillroll.plans import sqltext
 from tillroll.plans.cleaned import cleaned_products, cleaned_sellers
+from tillroll.session import ship_package
 from tillroll.sources.tables import PRODUCTS, SELLERS, read_table
 
 
@@ -41,6 +42,7 @@ def seller_record_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def category_usage(products: DataFrame) -> DataFrame:
     """Per distinct category text: its fold key and the distinct products carrying it."""
+    ship_package(products.sparkSession)
     used = products.where(F.col("category").isNotNull()).groupBy("category").agg(
         F.count_distinct("product_id").alias("products")
     )
@@ -76,6 +78,7 @@ def canonical_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def seller_clusters(sellers: DataFrame, products: DataFrame) -> DataFrame:
     """Connected components of seller ids linked by folded name or by a shared product."""
+    ship_package(sellers.sparkSession)
     named = sellers.where(F.col("seller_id").isNotNull() & F.col("seller_name").isNotNull())
     names = named.select("seller_name").distinct().withColumn("_fold", fold_key("seller_name"))
     by_name = named.join(names, "seller_name").select("seller_id", "_fold")

@@ -94,3 +94,5 @@ enriched AS (
   LEFT JOIN clean_sellers d ON p.seller_id IS NOT DISTINCT FROM d.seller_id
   LEFT JOIN clean_regions r ON d.region IS NOT DISTINCT FROM r.region
 )"""
+
+ENRICHED_SELECT = f"WITH {ENRICHED.strip()} SELECT * FROM enriched"

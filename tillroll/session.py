@@ -38,3 +38,32 @@ def stable_folder(spark: SparkSession, purpose: str, *arguments: str) -> str:
     """A folder determined by the job and its arguments, so a restarted run finds its own files."""
     digest = hashlib.sha256("\x1f".join(arguments).encode()).hexdigest()[:20]
     return f"{shared_root(spark)}/tillroll/{purpose}/{digest}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, for jobs that run Python on executors.
+
+    The package is zipped once per Spark context into the shared folder and added with
+    addPyFile, which is how Spark distributes Python code to every executor.
+    """
+    import io
+    import zipfile
+    from pathlib import Path
+
+    sc = spark.sparkContext
+    if getattr(sc, "_tillroll_shipped", False):
+        return
+    package = Path(__file__).resolve().parent
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+        for path in sorted(package.rglob("*.py")):
+            archive.write(path, str(path.relative_to(package.parent)))
+    target = fresh_folder(spark, "pyfiles") + "/tillroll.zip"
+    from pyarrow import fs
+
+    filesystem, inner = fs.FileSystem.from_uri(target if "://" in target else "file://" + target)
+    filesystem.create_dir(inner.rsplit("/", 1)[0], recursive=True)
+    with filesystem.open_output_stream(inner) as out:
+        out.write(buffer.getvalue())
+    sc.addPyFile(target)
+    sc._tillroll_shipped = True
