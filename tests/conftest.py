@@ -87,3 +87,9 @@ def assert_same_rows(actual, expected, rel=1e-9):
                 assert math.isclose(va, ve, rel_tol=rel, abs_tol=1e-6), (ra, re_)
             else:
                 assert va == ve, (ra, re_)
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    """A small copy of the tables with nulls, repeated rows and repeated keys."""
+    return str(data_root() / "odd")
