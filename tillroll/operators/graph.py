@@ -2,8 +2,9 @@
 
 Each round every node takes the least label among itself and its neighbours (one join and one
 aggregation keyed by node), then labels jump to their label's label, which halves path lengths.
-Rounds stop when no label changes. Each round's labels are checkpointed to the shared folder, so
-lineage stays short and a lost executor costs one round, not the whole job.
+Rounds go on until no label changes. Each round's labels are written to the shared folder, so
+lineage stays short and a lost executor costs one round, not the whole job. The joins are plain
+equi-joins, so adaptive execution can split the edges of a node with very many neighbours.
 """
 
 from __future__ import annotations
@@ -11,9 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.session import ensure_checkpoint_dir
-
-MAX_ROUNDS = 200
+from tillroll.session import saved
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -22,32 +21,25 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ``nodes`` has a column ``id``; ``edges`` has ``src`` and ``dst`` (both ids, either direction).
     Returns (id, component).
     """
-    ensure_checkpoint_dir(nodes.sparkSession)
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).where(F.col("src") != F.col("dst")).distinct()
-    both = both.checkpoint(eager=True)
-    labels = nodes.select("id").distinct().withColumn("label", F.col("id")).checkpoint(eager=True)
-    for _ in range(MAX_ROUNDS):
-        offered = both.join(labels, both["src"] == labels["id"]).select(
-            both["dst"].alias("id"), labels["label"].alias("offer")
-        )
-        best = offered.groupBy("id").agg(F.min("offer").alias("offer"))
-        stepped = labels.join(best, "id", "left").select(
-            "id", F.least("label", F.coalesce("offer", "label")).alias("label")
+    there = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
+    back = there.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    both = saved(there.unionByName(back).distinct(), "components")
+    labels = nodes.select("id").distinct().withColumn("label", F.col("id"))
+    changed = True
+    while changed:
+        offers = (
+            both.join(labels, both["src"] == labels["id"])
+            .groupBy(both["dst"].alias("_to"))
+            .agg(F.min("label").alias("_offer"))
         )
-        parents = stepped.select(F.col("id").alias("_pid"), F.col("label").alias("_plabel"))
-        jumped = stepped.join(parents, stepped["label"] == parents["_pid"], "left").select(
-            "id", F.least("label", F.coalesce("_plabel", "label")).alias("label")
+        stepped = labels.join(offers, labels["id"] == offers["_to"], "left").select(
+            "id", F.col("label").alias("_old"), F.least("label", "_offer").alias("label")
         )
-        jumped = jumped.checkpoint(eager=True)
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "_old"), "id")
-            .where(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
+        parents = stepped.select(F.col("id").alias("_parent"), F.col("label").alias("_next"))
+        jumped = stepped.join(parents, stepped["label"] == parents["_parent"], "left").select(
+            "id", "_old", F.least("label", "_next").alias("label")
         )
-        labels = jumped
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError("connected components did not converge")
+        jumped = saved(jumped, "components")
+        changed = not jumped.where(F.col("label") < F.col("_old")).isEmpty()
+        labels = jumped.select("id", "label")
+    return labels.withColumnRenamed("label", "component")

@@ -28,9 +28,12 @@ def _frozen_order(df: DataFrame, order: Sequence[Column]) -> DataFrame:
 
 
 def number_rows(
-    df: DataFrame, order: Sequence[Column], name: str = "row_num"
+    df: DataFrame, order: Sequence[Column], name: str = "row_num", dtype: str = "int"
 ) -> DataFrame:
-    """Add the 1-based position of each row under ``order`` (which should be a total order)."""
+    """Add the 1-based position of each row under ``order`` (which should be a total order).
+
+    Use ``dtype="long"`` for tables that may hold more than two billion rows.
+    """
     tagged = _frozen_order(df, order)
     parts = tagged.groupBy("_part").agg(
         F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n")
@@ -43,7 +46,7 @@ def number_rows(
         ),
     ).select("_part", "_first", "_before")
     out = tagged.join(F.broadcast(offsets), "_part").withColumn(
-        name, (F.col("_before") + F.col("_seq") - F.col("_first") + 1).cast("int")
+        name, (F.col("_before") + F.col("_seq") - F.col("_first") + 1).cast(dtype)
     )
     return out.drop("_part", "_seq", "_first", "_before")
 

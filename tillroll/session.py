@@ -8,19 +8,18 @@ never under a machine-local temporary folder, so that any executor can read it b
 from __future__ import annotations
 
 import hashlib
+import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as set on the session."""
+    """The cluster's shared checkpoint folder, or one in the warehouse where none is set."""
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: point it at a folder every executor can reach"
-        )
-    return root.rstrip("/")
+    return (root or spark.conf.get("spark.sql.warehouse.dir") + "/checkpoints").rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
@@ -40,30 +39,30 @@ def stable_folder(spark: SparkSession, purpose: str, *arguments: str) -> str:
     return f"{shared_root(spark)}/tillroll/{purpose}/{digest}"
 
 
+def saved(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a result to a new table in the shared folder and read it from there.
+
+    This cuts the lineage like a checkpoint, but works the result out only once and keeps it
+    compressed, column by column.
+    """
+    path = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers, for jobs that run Python on executors.
 
-    The package is zipped once per Spark context into the shared folder and added with
-    addPyFile, which is how Spark distributes Python code to every executor.
+    The package is zipped once per Spark context and added with addPyFile; Spark itself then serves
+    the file from its driver to every executor, also to those that join later.
     """
-    import io
-    import zipfile
-    from pathlib import Path
-
     sc = spark.sparkContext
     if getattr(sc, "_tillroll_shipped", False):
         return
     package = Path(__file__).resolve().parent
-    buffer = io.BytesIO()
-    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+    target = Path(tempfile.mkdtemp(prefix="tillroll-")) / "tillroll.zip"
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
         for path in sorted(package.rglob("*.py")):
             archive.write(path, str(path.relative_to(package.parent)))
-    target = fresh_folder(spark, "pyfiles") + "/tillroll.zip"
-    from pyarrow import fs
-
-    filesystem, inner = fs.FileSystem.from_uri(target if "://" in target else "file://" + target)
-    filesystem.create_dir(inner.rsplit("/", 1)[0], recursive=True)
-    with filesystem.open_output_stream(inner) as out:
-        out.write(buffer.getvalue())
-    sc.addPyFile(target)
+    sc.addPyFile(str(target))
     sc._tillroll_shipped = True
