@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.llm import text_batches
-from tillroll.session import ship_package
+from tillroll.session import saved, ship_package
 
 PASSAGE_WORDS = 35
 ANCHOR_WORDS = 8
@@ -104,26 +104,25 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """(document, start, windows): stretches of passage-long windows whose words occur elsewhere too.
 
-    ``docs`` has the key column and text. Equal texts with equal ids share a key.
+    ``docs`` has the key column and text. Equal texts with equal ids share a key. Texts are joined here
+    with all their columns, so that the caller can join them again without another shuffle.
     """
     runs = docs.select(_KEY, "text").mapInArrow(_runs, _RUNS)
-    kinds = runs.groupBy("anchor", "span").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("document", "start", "windows")).alias("one")
+    anchors = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), (F.min("span") != F.max("span")).alias("open"))
+    shared = saved(runs.join(anchors.where("n > 1").drop("n"), "anchor"), "shared-anchors")
+    kinds = shared.groupBy("anchor", "span").agg(
+        F.count(F.lit(1)).alias("n"), F.max("open").alias("open"), F.min(F.struct("document", "start", "windows")).alias("one")
     )
-    several = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("spans")).where("spans > 1")
     open_ends = (
-        kinds.join(several, "anchor")
+        kinds.where("open")
         .groupBy(F.col("one.document").alias("document"))
         .agg(F.collect_list(F.struct("one.start", "one.windows")).alias("runs"))
     )
-    extended = (
-        docs.join(open_ends, docs[_KEY] == open_ends["document"])
-        .select(_KEY, "text", "runs")
-        .mapInArrow(_windows, "passage bigint, document bigint, start int")
-    )
+    extended = docs.join(open_ends, docs[_KEY] == open_ends["document"]).drop("document")
+    extended = extended.mapInArrow(_windows, "passage bigint, document bigint, start int")
     found = extended.groupBy("passage").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("passage")
     matched = extended.join(found, "passage").select("document", "start", F.lit(1).alias("windows"))
-    equal = runs.join(kinds.where("n > 1").select("anchor", "span"), ["anchor", "span"])
+    equal = shared.join(kinds.where("n > 1").select("anchor", "span"), ["anchor", "span"])
     return equal.select("document", "start", "windows").unionByName(matched)
 
 
@@ -138,7 +137,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     ship_package(docs.sparkSession)
     docs = docs.drop("n_words", "n_removed", "kept")
     keyed = docs.withColumn(_KEY, F.xxhash64("doc_id", "text"))
-    ranges = repeated_windows(keyed.select(_KEY, "text")).groupBy(F.col("document").alias("_of")).agg(
+    ranges = repeated_windows(keyed).groupBy(F.col("document").alias("_of")).agg(
         F.collect_list(F.struct("start", "windows")).alias("_repeats")
     )
     joined = keyed.join(ranges, keyed[_KEY] == ranges["_of"], "left").drop(_KEY, "_of")
