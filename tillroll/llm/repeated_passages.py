@@ -109,7 +109,8 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     """
     runs = docs.select(_KEY, "text").mapInArrow(_runs, _RUNS)
     anchors = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), (F.min("span") != F.max("span")).alias("open"))
-    shared = saved(runs.join(anchors.where("n > 1").drop("n"), "anchor"), "shared-anchors")
+    anchors = saved(anchors.where("n > 1").drop("n"), "anchors")  # read anew, so that a hot anchor's join can be split
+    shared = saved(runs.join(anchors, "anchor"), "shared-anchors")
     kinds = shared.groupBy("anchor", "span").agg(
         F.count(F.lit(1)).alias("n"), F.max("open").alias("open"), F.min(F.struct("document", "start", "windows")).alias("one")
     )

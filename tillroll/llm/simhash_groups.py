@@ -128,7 +128,7 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fingerprint_links(bits: DataFrame) -> DataFrame:
     """(src, dst): links that connect all fingerprints within MAX_BITS of each other, directly or not."""
     cells = bits.select("bits", F.explode(grid_cells(F.col("bits"))).alias("cell"))
-    crowded = cells.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    crowded = saved(cells.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "crowded-cells")
     blocks = F.ceil(F.col("n") / CELL_BLOCK).cast("int")
     own = F.pmod(F.xxhash64("bits"), blocks).cast("int")
     pairs = F.transform(
