@@ -30,7 +30,7 @@ from tillroll.session import ship_package
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Entries kept per worker of each memo before it starts afresh.
-MEMO_SIZE = 1 << 19
+MEMO_SIZE = 1 << 18
 NEVER = 1 << 40
 TWO_SPACES = re.compile(r"\s\s").search
 
