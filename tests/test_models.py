@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tillroll.models import learned
 from tillroll.plans.catalog import canonical_labels
-from tillroll.plans.cleaned import cleaned_products
+from tillroll.plans.cleaned import cleaned_products, load_clean_sales
 from tillroll.sources.tables import read_table
 
 
@@ -38,7 +38,13 @@ def test_segments_cover_every_seller_with_few_segments(spark, mid_dir):
     assert len({r["segment"] for r in rows}) <= learned.SEGMENTS
 
 
-def test_anomaly_scores_are_finite_and_non_negative(spark, mid_dir):
+def test_every_sale_is_in_the_anomaly_result(spark, mid_dir):
     scores = learned.price_anomaly_model(spark, mid_dir)
-    assert scores.where(F.col("anomaly_score").isNull() | (F.col("anomaly_score") < 0)).count() == 0
-    assert scores.count() > 0
+    assert scores.count() == load_clean_sales(spark, mid_dir).count()
+    assert scores.where(F.col("anomaly_score").isNull() != F.col("price").isNull()).count() == 0
+    assert scores.where("anomaly_score < 0 or expected_price is null").count() == 0
+
+
+def test_forecast_months_are_the_same_for_all_categories(spark, mid_dir):
+    months = learned.monthly_revenue_forecast(spark, mid_dir).groupBy("step").agg(F.count_distinct("month").alias("n"))
+    assert [r["n"] for r in months.collect()] == [1, 1, 1]

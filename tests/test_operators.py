@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.functions.text import WHITESPACE, clean_cell, to_day, to_number
+from tillroll.functions.text import WHITESPACE, clean_cell, exact_sum, to_day, to_number
 from tillroll.operators.aggregates import pivot_cells
 from tillroll.operators.cleaning import clean_table
 from tillroll.operators.joins import discover_keys, enrich, lookup_join
@@ -136,3 +136,33 @@ def test_number_rows_and_running_totals_match_brute_force(spark):
     for p, v in expected:
         total += v
         assert running[p] == total
+
+
+def test_sums_keep_small_and_large_amounts(spark):
+    def total(*amounts):
+        return spark.createDataFrame([(a,) for a in amounts], "x double").agg(exact_sum("x")).first()[0]
+
+    assert total(*[0.1] * 10) == 1.0
+    assert total(*[0.0000004] * 3) == pytest.approx(0.0000012)
+    assert total(1e33, 2.5) == pytest.approx(1e33)
+    assert total(None) == 0.0
+
+
+def test_rows_without_a_key_stay_in_a_shuffle_join(spark):
+    sales, items = _chain(spark)
+    found = lookup_join(sales, items, "sku", match_nulls=False, broadcast=False, rows_per_task=1)
+    assert sorted((r.order_id, r.category) for r in found.collect() if r.order_id != "A4") == [("A1", "Tools"), ("A2", None), ("A3", None)]
+
+
+def test_text_keys_do_not_join_numbers(spark):
+    numbers = spark.createDataFrame([(7, "x")], "sku int, name string")
+    with pytest.raises(ValueError, match="text on one side"):
+        lookup_join(_chain(spark)[0], numbers, "sku")
+
+
+def test_a_suffixed_key_is_taken_from_the_table_joined_last(spark):
+    fact = spark.createDataFrame([("p1", "old")], "product string, seller string")
+    products = spark.createDataFrame([("p1", "new")], "product string, seller string")
+    sellers = spark.createDataFrame([("old", "Ana"), ("new", "Bea")], "seller string, name string")
+    steps = discover_keys([("f", fact.columns), ("p", products.columns), ("s", sellers.columns)], ["product", "seller"])
+    assert enrich([fact, products, sellers], steps).first()["name"] == "Bea"

@@ -44,3 +44,16 @@ def test_workbook_round_trip_keeps_text_exactly():
 def test_oversized_sheet_fails_instead_of_truncating():
     with pytest.raises(ValueError):
         workbook.xlsx_bytes(["x"], [[1]] * workbook.SHEET_MAX_ROWS)
+
+
+def test_changed_sales_replace_the_earlier_report(spark, small_dir):
+    root = tempfile.mkdtemp(prefix="report-job-")
+    sources = report_job.landed_sources(spark, small_dir)
+    few = report_job.Source("sale_txn", sources[0].rows.limit(5), sources[0].clean)
+
+    def written(chain) -> tuple[int, int]:
+        rows = dict(report_job.run_report_job(spark, chain, report_job.REPORT_ROLES, root).collect())[report_job.DETAIL]
+        return rows, spark.read.options(**report_job.CSV_OPTIONS).csv(f"{root}/{report_job.DETAIL}").count()
+
+    before, after = written([few, *sources[1:]]), written(sources)
+    assert before[0] == before[1] < after[0] == after[1]

@@ -68,6 +68,8 @@ BOOLEAN_WORDS = ("true", "false")
 # Exact type used to add money: sums do not depend on the order of addition, so results are the
 # same whatever the partitioning.
 MONEY = "decimal(38,6)"
+# Amounts from here on are added as doubles: so many of them could leave the range of MONEY.
+LARGE_AMOUNT = 1e15
 
 
 def _col(c: Column | str) -> Column:
@@ -121,8 +123,15 @@ def revenue(line_total: Column | str, price: Column | str, quantity: Column | st
 
 
 def exact_sum(c: Column | str) -> Column:
-    """Sum of a money column, added exactly; 0 when every value is null."""
-    return F.coalesce(F.sum(_col(c).cast(MONEY)), F.lit(0).cast(MONEY)).cast("double")
+    """Sum of a money column; 0 when every value is null.
+
+    Ordinary amounts are added exactly. What they have beyond six decimals, and very large amounts,
+    are added as doubles, so that nothing is lost and no amount stops a job.
+    """
+    amount = _col(c).cast("double")
+    exact = F.when(F.abs(amount) < LARGE_AMOUNT, amount).cast(MONEY)
+    rest = amount - F.coalesce(exact.cast("double"), F.lit(0.0))
+    return F.coalesce(F.sum(exact).cast("double"), F.lit(0.0)) + F.coalesce(F.sum(rest), F.lit(0.0))
 
 
 def money(c: Column | str) -> Column:

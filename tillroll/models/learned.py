@@ -29,8 +29,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.text import MONEY, revenue
-from tillroll.operators.aggregates import PIVOT_MAX_VALUES
+from tillroll.functions.text import exact_sum, revenue
 from tillroll.operators.joins import lookup_join
 from tillroll.plans.catalog import canonical_labels
 from tillroll.plans.cleaned import cleaned_products, load_clean_sales
@@ -39,6 +38,8 @@ from tillroll.plans.sales_analytics import product_medians
 from tillroll.session import fresh_folder, ship_package
 from tillroll.sources.tables import PRODUCTS, read_table
 
+# Stands for prices at or below zero, which have no logarithm.
+LEAST_PRICE = 0.01
 HORIZON_MONTHS = 3
 SEGMENTS = 4
 SEED = 7
@@ -103,23 +104,27 @@ def category_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Next three months of revenue per category from a least-squares trend over its history."""
+    """Next three months of revenue per category from a least-squares trend over its history.
+
+    The months follow the last month with sales of any category.
+    """
     rows = load_enriched(spark, tables_dir).where(
         F.col("category").isNotNull() & F.col("sale_date").isNotNull()
     )
     monthly = rows.groupBy("category", F.trunc("sale_date", "month").alias("month")).agg(
-        F.sum(revenue("line_total", "price", "quantity").cast(MONEY)).cast("double").alias("y")
+        exact_sum(revenue("line_total", "price", "quantity")).alias("y")
     ).withColumn("t", (F.year("month") * 12 + F.month("month")).cast("double"))
     fit = monthly.groupBy("category").agg(
         F.count(F.lit(1)).alias("n"), F.avg("t").alias("mt"), F.avg("y").alias("my"),
-        F.covar_pop("t", "y").alias("cty"), F.var_pop("t").alias("vt"), F.max("t").alias("last"),
+        F.covar_pop("t", "y").alias("cty"), F.var_pop("t").alias("vt"),
     )
+    latest = rows.agg(F.max(F.year("sale_date") * 12 + F.month("sale_date")).cast("double")).first()[0] or 0.0
     slope = F.when(F.col("vt") > 0, F.col("cty") / F.col("vt")).otherwise(F.lit(0.0))
     ahead = fit.select(
         "category", "n", "mt", "my", slope.alias("slope"),
-        F.explode(F.sequence(F.lit(1), F.lit(HORIZON_MONTHS))).alias("step"), "last",
+        F.explode(F.sequence(F.lit(1), F.lit(HORIZON_MONTHS))).alias("step"),
     )
-    t = F.col("last") + F.col("step")
+    t = F.lit(latest) + F.col("step")
     forecast = F.greatest(F.lit(0.0), F.col("my") + F.col("slope") * (t - F.col("mt")))
     index = t.cast("int") - 1
     return ahead.select(
@@ -134,22 +139,20 @@ def monthly_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 def seller_segments(spark: SparkSession, tables_dir: str, k: int = SEGMENTS) -> DataFrame:
     """Sellers clustered by size, activity and category mix."""
     rows = load_enriched(spark, tables_dir).where(F.col("seller_id").isNotNull())
-    rev = revenue("line_total", "price", "quantity").cast(MONEY)
+    rev = revenue("line_total", "price", "quantity")
     totals = rows.groupBy("seller_id").agg(
-        F.coalesce(F.sum(rev), F.lit(0).cast(MONEY)).cast("double").alias("revenue"),
+        exact_sum(rev).alias("revenue"),
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("sale_date").alias("active_days"),
     )
     categories = [
         r[0] for r in rows.where(F.col("category").isNotNull()).select("category").distinct()
-        .orderBy("category").limit(PIVOT_MAX_VALUES + 1).collect()
+        .orderBy("category").collect()
     ]
-    if len(categories) > PIVOT_MAX_VALUES:
-        raise ValueError("too many categories to use as features")
     mix = (
         rows.where(F.col("category").isNotNull())
         .groupBy("seller_id").pivot("category", categories)
-        .agg(F.coalesce(F.sum(rev), F.lit(0).cast(MONEY)).cast("double"))
+        .agg(exact_sum(rev))
     )
     mix = mix.toDF("seller_id", *[f"_m{i}" for i in range(len(categories))])
     features = totals.join(mix, "seller_id", "left").fillna(0.0)
@@ -175,24 +178,27 @@ def seller_segments(spark: SparkSession, tables_dir: str, k: int = SEGMENTS) ->
 
 
 def price_anomaly_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every priced sale scored by how far its price departs from what the model expects."""
+    """Every sale scored by how far its price departs from what the model expects.
+
+    The model learns from sales with a price above zero. A price at or below zero is scored like
+    LEAST_PRICE; a sale without a price has an expected price but no score. Where a product has no usual
+    price, the typical price of all sales stands in.
+    """
     sales = load_clean_sales(spark, tables_dir)
     medians = product_medians(sales).where(F.col("median_price") > 0)
-    priced = sales.where(
-        F.col("product_id").isNotNull() & (F.col("price") > 0) & F.col("quantity").isNotNull()
-    )
-    data = lookup_join(priced, medians, "product_id", match_nulls=False).where(
-        F.col("median_price").isNotNull()
-    ).select(
+    typical = sales.where("price > 0").agg(F.avg(F.log("price"))).first()[0] or 0.0
+    data = lookup_join(sales, medians, "product_id", match_nulls=False).select(
         "*",
-        F.log("price").alias("label"),
-        F.log("median_price").alias("_lm"),
-        F.log1p(F.abs("quantity")).alias("_lq"),
-        (F.col("quantity") < 0).cast("double").alias("_ret"),
+        F.log(F.greatest("price", F.when(F.col("price").isNotNull(), F.lit(LEAST_PRICE)))).alias("label"),
+        F.coalesce(F.log("median_price"), F.lit(typical)).alias("_lm"),
+        F.col("median_price").isNull().cast("double").alias("_new"),
+        F.log1p(F.abs(F.coalesce("quantity", F.lit(0.0)))).alias("_lq"),
+        F.coalesce((F.col("quantity") < 0).cast("double"), F.lit(0.0)).alias("_ret"),
         F.coalesce(F.month("sale_date"), F.lit(0)).cast("double").alias("_mon"),
     )
-    assembler = VectorAssembler(inputCols=["_lm", "_lq", "_ret", "_mon"], outputCol="features")
-    model = Pipeline(stages=[assembler, LinearRegression(featuresCol="features", labelCol="label")]).fit(data)
+    assembler = VectorAssembler(inputCols=["_lm", "_new", "_lq", "_ret", "_mon"], outputCol="features")
+    pipeline = Pipeline(stages=[assembler, LinearRegression(featuresCol="features", labelCol="label")])
+    model = pipeline.fit(data.where("price > 0"))
     spread = max(model.stages[-1].summary.rootMeanSquaredError, 1e-9)
     scored = model.transform(data)
     return scored.select(

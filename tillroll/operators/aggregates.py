@@ -12,10 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.text import MONEY, exact_sum
-
-# Upper bound on distinct column values of a pivot, matching Spark's own limit for pivots.
-PIVOT_MAX_VALUES = 10_000
+from tillroll.functions.text import exact_sum
 
 
 def report_stats(measure: Column) -> list[Column]:
@@ -55,16 +52,10 @@ def pivot_cells(
     long form and the sorted column values, which a caller needs to lay out the wide report.
     """
     kept = df.where(F.col(row_key).isNotNull() & F.col(col_key).isNotNull())
-    cells = kept.groupBy(row_key, col_key).agg(F.sum(measure.cast(MONEY)).alias("_cell"))
+    cells = kept.groupBy(row_key, col_key).agg(exact_sum(measure).alias("_cell"))
     cells = _reject_label(cells, row_key, col_key, label)
-    values = [
-        r[0]
-        for r in cells.select(col_key).distinct().orderBy(col_key).limit(PIVOT_MAX_VALUES + 1).collect()
-    ]
-    if len(values) > PIVOT_MAX_VALUES:
-        raise ValueError(f"more than {PIVOT_MAX_VALUES} distinct {col_key} values to pivot")
-
-    zero = F.lit(0).cast(MONEY)
+    values = [r[0] for r in cells.select(col_key).distinct().orderBy(col_key).collect()]
+    zero = F.lit(0.0)
     rows = cells.select(row_key).distinct()
     grid = rows.select(
         row_key, F.explode(F.array(*[F.lit(v) for v in values]) if values else F.array().cast("array<string>")).alias(col_key)
@@ -74,7 +65,7 @@ def pivot_cells(
     )
     margins = (
         cells.cube(row_key, col_key)
-        .agg(F.coalesce(F.sum("_cell"), zero).alias("_cell"), F.grouping_id().alias("_g"))
+        .agg(exact_sum("_cell").alias("_cell"), F.grouping_id().alias("_g"))
         .where(F.col("_g") > 0)
         .select(
             F.when(F.col("_g").bitwiseAND(2) > 0, F.lit(label)).otherwise(F.col(row_key)).alias(row_key),
@@ -83,7 +74,7 @@ def pivot_cells(
         )
     )
     long_form = filled.unionByName(margins).select(
-        row_key, col_key, F.col("_cell").cast("double").alias("total")
+        row_key, col_key, F.col("_cell").alias("total")
     )
     return long_form, values
 

@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Largest lookup broadcast to every executor: rows and UTF-8 bytes of its text and fixed columns.
 BROADCAST_MAX_ROWS = 2_000_000
@@ -99,13 +100,13 @@ def suffixed_names(
     return left_out, right_out
 
 
-def _bounded_size(df: DataFrame, max_rows: int) -> DataFrame:
-    """One row: rows and bytes of ``df``, reading at most max_rows + 1 rows."""
+def _measured(df: DataFrame) -> DataFrame:
+    """One row: rows and bytes of ``df``, added up within each task first."""
     width = sum(
         (F.coalesce(F.octet_length(F.col(_q(f.name)).cast("string")), F.lit(0)) for f in df.schema.fields),
         F.lit(0),
     )
-    return df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(width).alias("b"))
+    return df.agg(F.count(F.lit(1)).alias("n"), F.sum(width).alias("b"))
 
 
 def fits_broadcast(
@@ -113,11 +114,11 @@ def fits_broadcast(
     max_rows: int = BROADCAST_MAX_ROWS,
     max_bytes: int = BROADCAST_MAX_BYTES,
 ) -> list[bool]:
-    """For each table, whether one bounded job proves it small enough to broadcast."""
+    """For each table, whether one counting job proves it small enough to broadcast."""
     if not tables:
         return []
     sizes = [
-        _bounded_size(t, max_rows).withColumn("i", F.lit(i)) for i, t in enumerate(tables)
+        _measured(t).withColumn("i", F.lit(i)) for i, t in enumerate(tables)
     ]
     union = sizes[0]
     for s in sizes[1:]:
@@ -153,6 +154,9 @@ def lookup_join(
     lookup; by default the check runs here.
     """
     right_key = right_key or left_key
+    kinds = [isinstance(df.schema[k].dataType, StringType) for df, k in ((fact, left_key), (lookup, right_key))]
+    if kinds[0] != kinds[1]:
+        raise ValueError(f"join key {left_key!r} is text on one side and not on the other")
     left_out, right_out = suffixed_names(fact.columns, lookup.columns, left_key, right_key, suffixes)
     f = fact.toDF(*[f"_l{i}" for i in range(len(fact.columns))])
     rk = "_rk"
@@ -179,15 +183,14 @@ def lookup_join(
     )
     if not match_nulls:
         hot = hot.where(F.col("_hk").isNotNull())
-    if not _size_bound(hot, broadcast_max_rows, broadcast_max_bytes):
-        raise ValueError("too many hot join keys to salt; raise rows_per_task")
-    hot = F.broadcast(hot)
+    if _size_bound(hot, broadcast_max_rows, broadcast_max_bytes):
+        hot = F.broadcast(hot)
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in f.columns]), F.coalesce("_salts", F.lit(1)))
+    if not match_nulls:  # rows without a key find nothing, so any task can take them
+        spread = F.when(F.col(lk).isNull(), F.xxhash64(*[F.col(c) for c in f.columns])).otherwise(spread)
     f_salted = f.join(hot, f[lk].eqNullSafe(hot["_hk"]), "left").select(
         *[F.col(c) for c in f.columns],
-        F.when(F.col("_salts").isNull(), F.lit(0))
-        .otherwise(F.pmod(F.xxhash64(*[F.col(c) for c in f.columns]), F.col("_salts")))
-        .cast("int")
-        .alias("_ls"),
+        spread.alias("_ls"),
     )
     r_salted = r.join(hot, r[rk].eqNullSafe(hot["_hk"]), "left").select(
         *[F.col(c) for c in r.columns],
@@ -210,8 +213,8 @@ def enrich(
 ) -> DataFrame:
     """Left-deep chain of lookup joins in the given order; one table passes through unchanged.
 
-    Each step joins the accumulated table on its left key. A left key renamed by an earlier
-    suffixing is looked up under its suffixed name.
+    Each step joins the accumulated table on its left key. Of a left key that an earlier step
+    suffixed, the copy of the table joined last is used.
     """
     if len(steps) != len(tables) - 1:
         raise ValueError("need exactly one join step per neighbouring pair of tables")
@@ -223,8 +226,8 @@ def enrich(
     result = tables[0]
     for step, lookup, fits in zip(steps, tables[1:], small):
         left_key = step.left_key
-        if left_key not in result.columns and left_key + "_x" in result.columns:
-            left_key = left_key + "_x"
+        if left_key not in result.columns:  # suffixed: the previous table's copy, else the older one
+            left_key = next((left_key + s for s in ("_y", "_x") if left_key + s in result.columns), left_key)
         if left_key not in result.columns:
             raise ValueError(f"join key {step.left_key!r} is not a column of the joined table")
         result = lookup_join(

@@ -70,7 +70,7 @@ def apply_corrections(sales: DataFrame, corrections: DataFrame) -> DataFrame:
 def corrected_sales(spark: SparkSession, tables_dir: str, as_of: datetime | None = None) -> DataFrame:
     amendments = cleaned_amendments(read_table(spark, tables_dir, AMENDMENTS))
     if as_of is not None:
-        amendments = amendments.where(F.col("changed_at") <= F.lit(as_of).cast("timestamp_ntz"))
+        amendments = amendments.where(F.col("changed_at") <= F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz"))
     return apply_corrections(load_clean_sales(spark, tables_dir), effective_corrections(amendments))
 
 

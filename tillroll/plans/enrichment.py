@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.joins import discover_keys, enrich, suffixed_names
 from tillroll.plans import sqltext
 from tillroll.plans.cleaned import load_clean_sources
-from tillroll.sources.tables import PRODUCTS, SALES, read_table
+from tillroll.sources.tables import PRODUCTS, REGIONS, SALES, SELLERS, read_table
 
 ENRICHED_COLUMNS = (
     "order_id", "product_id", "quantity", "price", "sale_date", "line_total",
@@ -39,12 +39,17 @@ def enrich_sales_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_enriched(spark, tables_dir).select(*ENRICHED_COLUMNS)
 
 
+# What the sources are called in reports on the chain.
+SHORT_NAMES = {SALES: "sales", PRODUCTS: "products", SELLERS: "sellers", REGIONS: "regions"}
+
+
 def discover_join_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The join key of each neighbouring pair of cleaned sources."""
     sources = load_clean_sources(spark, tables_dir)
     steps = discover_keys([(name, df.columns) for name, df in sources])
     rows = [
-        (i + 1, sources[i][0], sources[i + 1][0], step.left_key) for i, step in enumerate(steps)
+        (i + 1, SHORT_NAMES[sources[i][0]], SHORT_NAMES[sources[i + 1][0]], step.left_key)
+        for i, step in enumerate(steps)
     ]
     return spark.createDataFrame(
         rows, "pair int, left_source string, right_source string, key_column string"

@@ -3,7 +3,8 @@
 Landed sales lines (and corrections) are read as a file stream. Every job keeps its progress and
 state in a checkpoint folder, so a stopped job resumes where it was without loss or double
 counting. Aggregates are order-independent (counts, exact sums, min/max of ordered structs), so
-the final table does not depend on the order in which lines arrive.
+the final table does not depend on the order in which lines arrive. Give a job the folder of its
+state to have it go on from there; without one it starts afresh.
 
 Stateful aggregations run in update mode and write each batch's changed rows to an idempotent
 changelog (:mod:`tillroll.streaming.changelog`); the ingest job appends de-duplicated rows to a
@@ -17,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.text import MONEY, clean_cell, revenue, strip_cell, to_day, to_number
+from tillroll.functions.text import clean_cell, exact_sum, revenue, strip_cell, to_day, to_number
 from tillroll.operators.joins import fits_broadcast
 from tillroll.operators.ordering import number_rows
 from tillroll.plans.cleaned import (
@@ -45,15 +46,13 @@ SALE_COLUMNS = list(SALES_TEXT_COLUMNS)
 DAILY_LATENESS_DAYS = 3
 
 
-def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """A landed table read as a file stream, with its stored schema."""
-    schema = spark.read.parquet(table_path(tables_dir, name)).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .parquet(tables_dir)
-    )
+def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 64) -> DataFrame:
+    """A landed table, one file or a folder of many, read as a file stream with its stored schema."""
+    path = table_path(tables_dir, name)
+    schema = spark.read.parquet(path).schema
+    # Only a path with a pattern may name a single file, so the last letter is given as one.
+    pattern = f"{path[:-1]}[{path[-1]}]"
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
 
 def typed_stream(lines: DataFrame) -> DataFrame:
@@ -79,9 +78,9 @@ def ingest_sales(lines: DataFrame, table: str, checkpoint: str) -> None:
     run_to_end(fresh.writeStream.format("parquet").option("path", table).outputMode("append"), checkpoint)
 
 
-def stream_ingest_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_ingest_sales(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     """The consolidated sales table after the whole landed stream has been ingested."""
-    root = fresh_folder(spark, "stream-ingest")
+    root = state or fresh_folder(spark, "stream-ingest")
     ingest_sales(table_stream(spark, tables_dir, SALES), f"{root}/table", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/table")
 
@@ -93,15 +92,14 @@ def daily_totals(lines: DataFrame, changelog: str, checkpoint: str) -> None:
     on_time = typed.where(F.col("ingested_at") <= due)
     totals = on_time.groupBy("sale_date").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.coalesce(F.sum(revenue("line_total", "price", "quantity").cast(MONEY)), F.lit(0).cast(MONEY))
-        .cast("double").alias("revenue"),
+        exact_sum(revenue("line_total", "price", "quantity")).alias("revenue"),
     )
     run_to_end(totals.writeStream.outputMode("update").foreachBatch(changelog_writer(changelog)), checkpoint)
 
 
-def stream_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_daily_sales(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     """Daily lines and revenue after the whole stream, late lines left out."""
-    root = fresh_folder(spark, "stream-daily")
+    root = state or fresh_folder(spark, "stream-daily")
     daily_totals(table_stream(spark, tables_dir, SALES), f"{root}/changelog", f"{root}/checkpoint")
     return latest_rows(spark, f"{root}/changelog", ["sale_date"])
 
@@ -109,18 +107,20 @@ def stream_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hourly_product_counts(lines: DataFrame, changelog: str, checkpoint: str) -> None:
     """Lines and units per product per landing hour."""
     typed = typed_stream(lines).where(F.col("product_id").isNotNull())
+    # Landing times have no zone, so the hour is cut without passing through the session's.
+    hour = F.col("ingested_at").cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour("ingested_at"))
     counts = typed.groupBy(
-        F.date_trunc("hour", "ingested_at").alias("window_start"), "product_id"
+        hour.alias("window_start"), "product_id"
     ).agg(
         F.count(F.lit(1)).alias("lines"),
-        F.coalesce(F.sum(F.col("quantity").cast(MONEY)), F.lit(0).cast(MONEY)).cast("double").alias("units"),
+        exact_sum("quantity").alias("units"),
     )
     run_to_end(counts.writeStream.outputMode("update").foreachBatch(changelog_writer(changelog)), checkpoint)
 
 
-def stream_product_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_product_hourly_counts(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     """Lines and units per product and landing hour after the whole stream."""
-    root = fresh_folder(spark, "stream-hourly")
+    root = state or fresh_folder(spark, "stream-hourly")
     hourly_product_counts(table_stream(spark, tables_dir, SALES), f"{root}/changelog", f"{root}/checkpoint")
     return latest_rows(spark, f"{root}/changelog", ["window_start", "product_id"]).select(
         F.col("window_start").cast("timestamp_ntz").alias("window_start"), "product_id", "lines", "units"
@@ -136,9 +136,9 @@ def first_arrivals(lines: DataFrame, changelog: str, checkpoint: str) -> None:
     run_to_end(first.writeStream.outputMode("update").foreachBatch(changelog_writer(changelog)), checkpoint)
 
 
-def stream_first_order_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_first_order_arrival(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     """Each order reference's first landed version after the whole stream."""
-    root = fresh_folder(spark, "stream-first-order")
+    root = state or fresh_folder(spark, "stream-first-order")
     first_arrivals(table_stream(spark, tables_dir, SALES), f"{root}/changelog", f"{root}/checkpoint")
     latest = latest_rows(spark, f"{root}/changelog", ["order_id"])
     return latest.select(
@@ -165,19 +165,19 @@ def monthly_report_stream(spark: SparkSession, tables_dir: str, lines: DataFrame
     enriched = _static_lookup_join(enriched, regions, "region", small[2])
     kept = enriched.where(F.col("category").isNotNull() & F.col("sale_date").isNotNull())
     stats = kept.groupBy("category", F.month("sale_date").alias("month")).agg(
-        F.coalesce(F.sum(F.col("price").cast(MONEY)), F.lit(0).cast(MONEY)).alias("_sum"),
+        exact_sum("price").alias("_sum"),
         F.count("price").alias("count"),
         F.max("price").alias("max"),
     )
     run_to_end(stats.writeStream.outputMode("update").foreachBatch(changelog_writer(changelog)), checkpoint)
 
 
-def stream_monthly_category_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_monthly_category_report(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     """The monthly category report after the whole stream, in report order."""
-    root = fresh_folder(spark, "stream-monthly")
+    root = state or fresh_folder(spark, "stream-monthly")
     monthly_report_stream(spark, tables_dir, table_stream(spark, tables_dir, SALES), f"{root}/changelog", f"{root}/checkpoint")
     latest = latest_rows(spark, f"{root}/changelog", ["category", "month"]).select(
-        "category", "month", F.col("_sum").cast("double").alias("sum"), "count", "max"
+        "category", "month", F.col("_sum").alias("sum"), "count", "max"
     )
     return number_rows(latest, [F.col("month"), F.col("sum"), F.col("category")])
 
@@ -209,9 +209,9 @@ def amendment_corrections(amendments: DataFrame, changelog: str, checkpoint: str
     run_to_end(effective.writeStream.outputMode("update").foreachBatch(changelog_writer(changelog)), checkpoint)
 
 
-def stream_amendment_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_amendment_upsert(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     """The consolidated sales after every streamed correction has been merged."""
-    root = fresh_folder(spark, "stream-amendments")
+    root = state or fresh_folder(spark, "stream-amendments")
     amendment_corrections(table_stream(spark, tables_dir, AMENDMENTS), f"{root}/changelog", f"{root}/checkpoint")
     corrections = latest_rows(spark, f"{root}/changelog", ["order_id"]).select(
         "order_id", "_deleted", F.col("_q.v").alias("_quantity"), F.col("_p.v").alias("_price")
