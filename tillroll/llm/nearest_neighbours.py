@@ -9,6 +9,8 @@ coordinate gives all vectors the same length, so that it belongs to the least di
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -18,10 +20,11 @@ from tillroll.session import ship_package
 
 LINES = 128
 # Share of the lines on which a vector must collide to be compared exactly.
-COLLISIONS = 0.7
+COLLISIONS = 0.6
 # Windows widen until so large a share of a block collides that often; found to give a recall over 0.9.
-COMPARED = 0.12
-FIRST_WINDOW, WIDER = 0.6, 1.25
+COMPARED = 0.4
+# Half the first window, as a share of the vectors' length, and the factor by which windows widen.
+FIRST_WINDOW, WIDER = 1.1, 1.1
 # Vectors of one index block, and queries that are answered together.
 BLOCK_ROWS, QUERY_ROWS = 10_000, 1_000
 
@@ -29,50 +32,72 @@ FOUND = "query_id bigint, vec_id bigint, score double"
 
 
 class Projections:
-    """Index of one block: vectors sorted along random lines."""
+    """Index of one block: the vectors' places along random lines, sorted, and their ranks there."""
 
     def __init__(self, vectors: np.ndarray, length: float):
         self.vectors, self.length = vectors, length
+        n = len(vectors)
         rest = np.sqrt(np.maximum(0, length**2 - (vectors**2).sum(axis=1)))
         self.lines = np.random.default_rng(11).normal(size=(vectors.shape[1] + 1, LINES))
         places = (np.column_stack([vectors, rest]) @ self.lines).T
-        self.order = np.argsort(places, axis=1).astype(np.int32)
-        self.places = np.take_along_axis(places, self.order, axis=1)
-
-    def candidates(self, query: np.ndarray, least: int) -> np.ndarray:
-        """Vectors that collide with the query on enough lines, at least ``least`` if there are so many."""
+        order = np.argsort(places, axis=1)
+        self.places = np.take_along_axis(places, order, axis=1)
+        self.ranks = np.empty((LINES, n), np.min_scalar_type(n))
+        np.put_along_axis(self.ranks, order, np.arange(n, dtype=self.ranks.dtype)[None], axis=1)
+        self._offsets, self._inside = np.empty_like(self.ranks), np.empty((LINES, n), bool)
+
+    def _colliding(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """Vectors whose ranks lie in the windows from ``low`` to ``high`` on enough lines."""
+        # Ranks are unsigned, so one below the window wraps round to a large offset.
+        np.subtract(self.ranks, low[:, None], out=self._offsets)
+        np.less(self._offsets, (high - low)[:, None], out=self._inside)
+        counts = np.add.reduce(self._inside.view(np.uint8), axis=0, dtype=np.uint8)
+        return np.flatnonzero(counts >= COLLISIONS * LINES)
+
+    def candidates(self, queries: np.ndarray, least: int) -> Iterator[tuple[int, np.ndarray]]:
+        """(query, vectors that collide with it on enough lines), at least ``least`` if there are so many."""
         n = len(self.vectors)
         least = min(n, max(least, int(COMPARED * n)))
-        centre = query * (self.length / np.linalg.norm(query)) @ self.lines[:-1]
-        counts = np.zeros(n, np.int64)
-        low = high = np.array([np.searchsorted(p, c) for p, c in zip(self.places, centre)])
-        width = FIRST_WINDOW * self.length
-        while True:
-            wide_low = np.array([np.searchsorted(p, c) for p, c in zip(self.places, centre - width)])
-            wide_high = np.array([np.searchsorted(p, c, "right") for p, c in zip(self.places, centre + width)])
-            new = [o[a:b] for o, a, b in zip(self.order, wide_low, low)] + [o[a:b] for o, a, b in zip(self.order, high, wide_high)]
-            counts += np.bincount(np.concatenate(new), minlength=n)
-            found = np.flatnonzero(counts >= COLLISIONS * LINES)
-            if len(found) >= least:
-                return found
-            low, high, width = wide_low, wide_high, width * WIDER
+        centres = (queries * (self.length / np.linalg.norm(queries, axis=1))[:, None] @ self.lines[:-1]).T
+        open_queries, width = np.arange(len(queries)), FIRST_WINDOW * self.length
+        while len(open_queries):
+            around = list(zip(self.places, centres[:, open_queries]))
+            low = np.stack([np.searchsorted(p, c - width) for p, c in around], axis=1).astype(self.ranks.dtype)
+            high = np.stack([np.searchsorted(p, c + width, "right") for p, c in around], axis=1).astype(self.ranks.dtype)
+            unanswered = []
+            for i, query in enumerate(open_queries):
+                near = self._colliding(low[i], high[i])
+                if len(near) >= least:
+                    yield query, near
+                else:
+                    unanswered.append(query)
+            open_queries, width = np.array(unanswered, np.int64), width * WIDER
+
+    def best(self, query: np.ndarray, near: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` of the vectors ``near`` with the largest inner product, and these products."""
+        if len(near) > k:
+            # Matrix products may round equal rows differently, so they only narrow the choice.
+            rough = self.vectors[near] @ query
+            slack = 1e-9 * self.length * np.linalg.norm(query)
+            near = near[rough >= np.partition(rough, -k)[-k] - slack]
+        scores = (self.vectors[near] * query).sum(axis=1)
+        order = np.lexsort((ids[near], -scores))[:k]
+        return near[order], scores[order]
 
 
 def _searching(k: int, length: float):
     def search(queries: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or vectors.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        ids = vectors["vec_id"].to_numpy()
+        ids, asked = vectors["vec_id"].to_numpy(), queries["query_id"].to_numpy()
         index = Projections(np.stack(vectors["embedding"]).astype(np.float64), length)
+        wanted = np.stack(queries["embedding"]).astype(np.float64)
         found = []
-        for query_id, query in zip(queries["query_id"], queries["embedding"]):
-            query = query.astype(np.float64)
-            near = index.candidates(query, k + 1)
-            near = near[ids[near] != query_id]
-            scores = (index.vectors[near] * query).sum(axis=1)
-            best = np.lexsort((ids[near], -scores))[:k]
-            found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[near][best], "score": scores[best]}))
-        return pd.concat(found, ignore_index=True)
+        own = np.unique(ids, return_counts=True)[1].max()  # rows that may drop out as the query's own
+        for i, near in index.candidates(wanted, k + own):
+            best, scores = index.best(wanted[i], near[ids[near] != asked[i]], ids, k)
+            found.append((np.full(len(best), asked[i]), ids[best], scores))
+        return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
 
     return search
 
