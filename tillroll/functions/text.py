@@ -61,7 +61,8 @@ NULL_TOKENS = (
 DECIMAL_NUMERAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 # A plain integer numeral: optional sign and digits; leading zeros allowed.
 INTEGER_NUMERAL = r"^[+-]?[0-9]+$"
-# The only accepted day format, yyyy-MM-dd; year 0000 does not exist.
+# The day format unless another one is given, and its pattern; year 0000 does not exist.
+DAY_FORMAT = "yyyy-MM-dd"
 ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 BOOLEAN_WORDS = ("true", "false")
 
@@ -97,9 +98,11 @@ def to_number(c: Column | str) -> Column:
     return F.when(c.rlike(DECIMAL_NUMERAL), c.cast("double"))
 
 
-def to_day(c: Column | str) -> Column:
-    """A cleaned cell as a date when it is a valid yyyy-MM-dd day, else null."""
+def to_day(c: Column | str, day_format: str = DAY_FORMAT) -> Column:
+    """A cleaned cell as a date when it is a valid day in ``day_format``, else null."""
     c = _col(c)
+    if day_format != DAY_FORMAT:
+        return F.try_to_date(c, day_format)
     return F.when(
         c.rlike(ISO_DAY) & (F.substring(c, 1, 4) != "0000"), F.try_to_date(c, "yyyy-MM-dd")
     )

@@ -24,13 +24,11 @@ def report_stats(measure: Column) -> list[Column]:
     ]
 
 
-def grouped_stats(df: DataFrame, keys: Sequence[Column | str], measure: Column) -> DataFrame:
-    """Drop rows with a null key, then sum, count and max of ``measure`` per group."""
-    keys = [F.col(k) if isinstance(k, str) else k for k in keys]
-    kept = df
-    for k in keys:
-        kept = kept.where(k.isNotNull())
-    return kept.groupBy(*keys).agg(*report_stats(measure))
+def combined_stats(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sum, count and max per group, from cells that hold those of smaller groups; null keys are left out."""
+    return cells.dropna(subset=list(keys)).groupBy(*keys).agg(
+        exact_sum("sum").alias("sum"), F.sum("count").alias("count"), F.max("max").alias("max")
+    )
 
 
 def _reject_label(df: DataFrame, row_key: str, col_key: str, label: str) -> DataFrame:

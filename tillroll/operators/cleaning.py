@@ -14,7 +14,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.functions.text import WHITESPACE, clean_cell, strip_cell, to_day, to_number
+from tillroll.functions.text import (
+    BOOLEAN_WORDS,
+    DAY_FORMAT,
+    INTEGER_NUMERAL,
+    WHITESPACE,
+    clean_cell,
+    is_numeral,
+    strip_cell,
+    to_day,
+    to_number,
+)
 
 
 def _quoted(name: str) -> Column:
@@ -102,6 +112,50 @@ def clean_table(
     return distinct_filled(df)
 
 
+def inferred_types(df: DataFrame, day_format: str = DAY_FORMAT) -> dict[str, str]:
+    """The narrowest type that holds every value of each text column, from one pass over all rows.
+
+    Types are bigint, double, boolean, date (days in ``day_format``) and string. A column without
+    values is a double, as CSV readers have it.
+    """
+    columns = string_columns(df)
+    if not columns:
+        return {}
+
+    def fits(c: Column) -> dict[str, Column]:
+        return {
+            "bigint": c.rlike(INTEGER_NUMERAL) & c.try_cast("bigint").isNotNull(),
+            "double": is_numeral(c),
+            "boolean": F.lower(c).isin(*BOOLEAN_WORDS),
+            "date": to_day(c, day_format).isNotNull(),
+        }
+
+    kinds = list(fits(F.lit("")))
+    counts = df.agg(
+        *[F.count(_quoted(c)).alias(f"{i}_all") for i, c in enumerate(columns)],
+        *[F.count_if(test).alias(f"{i}_{kind}") for i, c in enumerate(columns) for kind, test in fits(_quoted(c)).items()],
+    ).first()
+    found = {}
+    for i, c in enumerate(columns):
+        filled = counts[f"{i}_all"]
+        found[c] = next((k for k in kinds if counts[f"{i}_{k}"] == filled), "string") if filled else "double"
+    return found
+
+
+def clean_untyped_table(df: DataFrame, day_format: str = DAY_FORMAT) -> DataFrame:
+    """The full cleaning of a source whose column types are not known: they are inferred."""
+    df = nullify_cells(trim_headers(df))
+    types = inferred_types(df, day_format)
+
+    def typed(c: str) -> Column:
+        kind = types.get(c, "string")
+        if kind == "string":
+            return _quoted(c)
+        return (to_day(_quoted(c), day_format) if kind == "date" else _quoted(c).cast(kind)).alias(c)
+
+    return distinct_filled(df.select(*[typed(c) for c in df.columns]))
+
+
 def distinct_filled(df: DataFrame) -> DataFrame:
     """One row per distinct value, null equal to null, leaving out the all-null row.
 

@@ -19,11 +19,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.text import revenue, to_day
-from tillroll.operators.aggregates import grouped_stats, pivot_cells, widen_pivot
+from tillroll.functions.text import DAY_FORMAT, revenue, to_day
+from tillroll.operators.aggregates import combined_stats, pivot_cells, report_stats, widen_pivot
 from tillroll.operators.ordering import number_rows
 from tillroll.plans import sqltext
 from tillroll.plans.enrichment import load_enriched
+from tillroll.session import saved
 
 
 @dataclass(frozen=True)
@@ -36,6 +37,7 @@ class Roles:
     quantity: str = "quantity"
     total: str | None = "line_total"
     date: str | None = "sale_date"
+    date_format: str = DAY_FORMAT  # of a date column that holds text
 
     def columns(self) -> list[str]:
         return [c for c in (self.category, self.seller, self.price, self.quantity, self.total, self.date) if c]
@@ -55,55 +57,47 @@ def measure_column(roles: Roles, measure: str = "price") -> Column:
     raise ValueError(f"unknown measure {measure!r}: use 'price' or 'revenue'")
 
 
-def _day(df: DataFrame, column: str) -> Column:
-    kind = df.schema[column].dataType.simpleString()
+def _day(df: DataFrame, roles: Roles) -> Column:
+    kind = df.schema[roles.date].dataType.simpleString()
     if kind == "date":
-        return F.col(column)
+        return F.col(roles.date)
     if kind.startswith("timestamp"):
-        return F.to_date(F.col(column))
-    return to_day(F.col(column))
+        return F.to_date(F.col(roles.date))
+    return to_day(F.col(roles.date), roles.date_format)
 
 
 def has_month(df: DataFrame, roles: Roles) -> bool:
     return roles.date is not None or "Month" in df.columns
 
 
-def monthly_report(df: DataFrame, roles: Roles, measure: str = "price", by_year: bool = False) -> DataFrame:
-    """(category, [year], month, sum, count, max, row_num) in report order.
+def report_cells(df: DataFrame, roles: Roles, measure: str = "price") -> DataFrame:
+    """Sum, count and max per seller, category, year and month: all that the three reports need.
 
-    Without a date role, an existing ``Month`` column is used; by-year grouping needs the date.
+    Columns are _s, _c, year, month, sum, count and max. Null keys are groups here, since each report
+    leaves out other ones. Without a date role, an existing ``Month`` column gives the month.
     """
-    value = measure_column(roles, measure).alias("_v")
+    year = month = F.lit(None).cast("int")
     if roles.date is not None:
-        day = _day(df, roles.date)
-        base = df.select(
-            F.col(roles.category).alias("_cat"),
-            F.year(day).alias("year"),
-            F.month(day).alias("month"),
-            value,
-        )
-    elif "Month" in df.columns and not by_year:
-        base = df.select(
-            F.col(roles.category).alias("_cat"), F.col("Month").cast("int").alias("month"), value
-        )
-    else:
-        raise ValueError("the monthly report needs a date column or a Month column")
-    keys = ["_cat", "year", "month"] if by_year else ["_cat", "month"]
-    stats = grouped_stats(base, keys, F.col("_v"))
-    order = [F.col(k) for k in keys[1:]] + [F.col("sum"), F.col("_cat")]
-    numbered = number_rows(stats, order)
-    return numbered.select(
-        F.col("_cat").alias(roles.category), *keys[1:], "sum", "count", "max", "row_num"
-    )
-
-
-def seller_detail(df: DataFrame, roles: Roles, measure: str = "price") -> DataFrame:
-    """(seller, category, sum, count, max, row_num): seller descending, sum descending, category."""
+        day = _day(df, roles)
+        year, month = F.year(day), F.month(day)
+    elif "Month" in df.columns:
+        month = F.col("Month").cast("int")
     base = df.select(
         F.col(roles.seller).alias("_s"), F.col(roles.category).alias("_c"),
-        measure_column(roles, measure).alias("_v"),
+        year.alias("year"), month.alias("month"), measure_column(roles, measure).alias("_v"),
     )
-    stats = grouped_stats(base, ["_s", "_c"], F.col("_v"))
+    return base.groupBy("_s", "_c", "year", "month").agg(*report_stats(F.col("_v")))
+
+
+def monthly_from_cells(cells: DataFrame, roles: Roles, by_year: bool = False) -> DataFrame:
+    keys = ["year", "month"] if by_year else ["month"]
+    stats = combined_stats(cells, ["_c", *keys])
+    numbered = number_rows(stats, [*map(F.col, keys), F.col("sum"), F.col("_c")])
+    return numbered.select(F.col("_c").alias(roles.category), *keys, "sum", "count", "max", "row_num")
+
+
+def detail_from_cells(cells: DataFrame, roles: Roles) -> DataFrame:
+    stats = combined_stats(cells, ["_s", "_c"])
     numbered = number_rows(stats, [F.col("_s").desc(), F.col("sum").desc(), F.col("_c").asc()])
     return numbered.select(
         F.col("_s").alias(roles.seller), F.col("_c").alias(roles.category),
@@ -111,18 +105,33 @@ def seller_detail(df: DataFrame, roles: Roles, measure: str = "price") -> DataFr
     )
 
 
+def pivot_from_cells(cells: DataFrame, roles: Roles, label: str = "All") -> tuple[DataFrame, list[str]]:
+    long_form, values = pivot_cells(cells, "_s", "_c", F.col("sum"), label)
+    return long_form.select(
+        F.col("_s").alias(roles.seller), F.col("_c").alias(roles.category), "total"
+    ), values
+
+
+def monthly_report(df: DataFrame, roles: Roles, measure: str = "price", by_year: bool = False) -> DataFrame:
+    """(category, [year], month, sum, count, max, row_num) in report order.
+
+    Without a date role, an existing ``Month`` column is used; by-year grouping needs the date.
+    """
+    if not has_month(df, roles) or (by_year and roles.date is None):
+        raise ValueError("the monthly report needs a date column or a Month column")
+    return monthly_from_cells(report_cells(df, roles, measure), roles, by_year)
+
+
+def seller_detail(df: DataFrame, roles: Roles, measure: str = "price") -> DataFrame:
+    """(seller, category, sum, count, max, row_num): seller descending, sum descending, category."""
+    return detail_from_cells(report_cells(df, roles, measure), roles)
+
+
 def seller_pivot(
     df: DataFrame, roles: Roles, measure: str = "price", label: str = "All"
 ) -> tuple[DataFrame, list[str]]:
     """Long-form seller × category pivot with margins, and the sorted category values."""
-    base = df.select(
-        F.col(roles.seller).alias("_s"), F.col(roles.category).alias("_c"),
-        measure_column(roles, measure).alias("_v"),
-    )
-    long_form, values = pivot_cells(base, "_s", "_c", F.col("_v"), label)
-    return long_form.select(
-        F.col("_s").alias(roles.seller), F.col("_c").alias(roles.category), "total"
-    ), values
+    return pivot_from_cells(saved(report_cells(df, roles, measure), "report-cells"), roles, label)
 
 
 def seller_pivot_wide(long_form: DataFrame, roles: Roles, values: list[str], label: str = "All") -> DataFrame:
