@@ -41,6 +41,12 @@ def test_workbook_round_trip_keeps_text_exactly():
     ]]
 
 
+def test_workbook_keeps_control_characters_and_their_codes():
+    # Made-up cells: characters that XML changes or forbids, and texts that look like their codes.
+    texts = ["a\r\nb\rc", "\x00\x01\x1f\t", "_x000D_", "_x005F_x000D_", "__x0041_x0042_", "_x00_", "\ufffe\uffff <&>"]
+    assert workbook.read_xlsx_rows(workbook.xlsx_bytes(["text"], [[t] for t in texts])) == [["text"], *[[t] for t in texts]]
+
+
 def test_oversized_sheet_fails_instead_of_truncating():
     with pytest.raises(ValueError):
         workbook.xlsx_bytes(["x"], [[1]] * workbook.SHEET_MAX_ROWS)
