@@ -176,6 +176,16 @@ def test_licences_are_found_and_named(spark):
     assert tuple(found[1])[1:5] == (5, 2, 0, 3) and found[4].n_words == 0 and found[5].first_word == 5007
 
 
+def test_a_document_with_every_notice_gets_every_label(spark):
+    every = "\n\n".join(n.text for n in license_scan.NOTICES)
+    # Made-up documents in which the words of the short notices are common, so that all others are rarer.
+    short = " ".join(n.text for n in license_scan.NOTICES if n.label.startswith(("apache", "cc", "gpl")))
+    texts = [every, *[short] * 5]
+    found = license_scan.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).orderBy("doc_id").first()
+    labels = {n.label for n in license_scan.NOTICES} | set(license_scan.NAMES.values())
+    assert found.labels == ",".join(sorted(labels))
+
+
 def test_neighbours_have_high_recall_and_exact_scores(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(1500, 32)).astype(np.float32)

@@ -1,14 +1,14 @@
 """Licence notices in texts, found through a positional index of rare words.
 
-The words of known notices are indexed with their positions. A text looks up only those of its words
-that belong to a notice and are rarest in the corpus. Each hit says where the notice would have to
-begin; places on which several hits agree are candidates, and a candidate counts if the notice's
-mandatory phrase really stands there. Plain names of licences are reported as well.
+The licence words of a text are indexed with their positions. Every notice has a mandatory phrase; the
+phrase's rarest word in the corpus says where the phrase would have to begin, and the notice counts if
+the phrase really stands there. So each notice is looked for by itself, however many others a text
+carries. Plain names of licences are reported as well.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from math import log
@@ -47,9 +47,6 @@ NOTICES = (
 # Names that count wherever their words stand together.
 NAMES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-# Different licence words that a text looks up, rarest first, and hits that must agree on a place.
-RARE_WORDS, AGREEING = 24, 3
-
 # A-Z become lower case, other ASCII characters that are no digits or letters separate words.
 FOLD = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256))
 
@@ -62,10 +59,6 @@ TEMPLATES = [words_of(n.text) for n in NOTICES]
 PHRASES = [words_of(n.phrase) for n in NOTICES]
 NAME_WORDS = {tuple(words_of(name)): label for name, label in NAMES.items()}
 VOCABULARY = frozenset(w for words in [*TEMPLATES, *NAME_WORDS] for w in words)
-POSTINGS: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
-for _number, _words in enumerate(TEMPLATES):
-    for _place, _word in enumerate(_words):
-        POSTINGS[_word].append((_number, _place))
 
 
 def named_places(words: list[bytes], places: dict[bytes, list[int]]) -> list[tuple[int, str]]:
@@ -78,20 +71,22 @@ def named_places(words: list[bytes], places: dict[bytes, list[int]]) -> list[tup
 
 def notices(words: list[bytes], places: dict[bytes, list[int]], weights: dict[bytes, float]) -> dict[str, float]:
     """Labels of the notices in a text, each with the share of its words that stand in place."""
-    rare = sorted((w for w in places if w in POSTINGS), key=lambda w: (-weights.get(w, 0.0), w))[:RARE_WORDS]
-    hits = Counter((number, i - at) for w in rare for i in places[w] for number, at in POSTINGS[w])
     labels: dict[str, float] = {}
-    for (number, start), n in hits.items():
-        template, phrase = TEMPLATES[number], PHRASES[number]
-        if n < min(AGREEING, len(phrase)):
-            continue
-        at = max(0, start)
-        part = words[at : start + len(template)]
-        if not any(part[i : i + len(phrase)] == phrase for i in range(len(part) - len(phrase) + 1)):
+    for notice, template, phrase in zip(NOTICES, TEMPLATES, PHRASES):
+        if not all(w in places for w in phrase):
             continue
-        matched = sum(start + i >= 0 and words[start + i : start + i + 1] == [w] for i, w in enumerate(template))
-        label = NOTICES[number].label
-        labels[label] = max(labels.get(label, 0.0), matched / len(template))
+        rarest = max(range(len(phrase)), key=lambda i: weights.get(phrase[i], 0.0))
+        begins = [i - rarest for i in places[phrase[rarest]] if i >= rarest]
+        # The notice may begin wherever it would still cover the whole phrase.
+        starts = {
+            start
+            for begin in begins
+            if words[begin : begin + len(phrase)] == phrase
+            for start in range(begin + len(phrase) - len(template), begin + 1)
+        }
+        for start in starts:
+            matched = sum(start + i >= 0 and words[start + i : start + i + 1] == [w] for i, w in enumerate(template))
+            labels[notice.label] = max(labels.get(notice.label, 0.0), matched / len(template))
     return labels
 
 
