@@ -114,6 +114,17 @@ def test_shards_are_even_and_keep_equal_texts_together(docs, rows):
     assert all(len(shards) == 1 for shards in groups.values())
 
 
+def test_full_shards_exchange_documents(spark):
+    texts = [f"text {i % 300}" for i in range(600)] + [f"more {i % 40}" for i in range(200)]
+    found = balanced_shards.assign_shards(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), 8).collect()
+    groups = defaultdict(set)
+    for r in found:
+        groups[texts[r.doc_id]].add(r.shard)
+    assert sorted(r.doc_id for r in found) == list(range(800)) and set(Counter(r.shard for r in found).values()) == {100}
+    # Every text has copies, so no place is free; only the last group of a shard may have to be split.
+    assert sum(len(shards) > 1 for shards in groups.values()) <= 8
+
+
 def test_bpe_equals_the_reference_encoder():
     with open(corpus_jobs.default_ranks(), "rb") as file:
         ranks = byte_bpe.read_ranks(file)
