@@ -162,6 +162,14 @@ def test_fingerprint_groups_equal_all_pairs(docs, rows):
     assert sorted(r.doc_id for r in simhash_groups.keep_one_of_each(docs).collect()) == sorted(set(group.values()))
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    rng = random.Random(8)
+    a, b, c, d, e = (made_up_text(rng, 80) for _ in range(5))
+    made = [(None, a), (None, a), (None, b), (1, c), (1, d), (0, d), (2, e), (2, e), (None, e)]
+    kept = simhash_groups.keep_one_of_each(spark.createDataFrame(made, "doc_id bigint, text string"))
+    assert Counter(map(tuple, kept.collect())) == Counter([(None, a), (None, b), (1, c), (0, d), (2, e)])
+
+
 def test_near_fingerprints_always_share_a_cell(spark):
     rng = random.Random(3)
     pairs = []

@@ -54,15 +54,17 @@ def fingerprint(text: str | None, words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame) -> DataFrame:
-    """(doc_id, bits): the fingerprint of each document's whole text."""
+    """Replace ``text``, the last column, by ``bits``: the fingerprint of each document's whole text."""
     ship_package(docs.sparkSession)
+    names = [*docs.columns[:-1], "bits"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits = [fingerprint(t.as_py()) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits, pa.int64())], names=["doc_id", "bits"])
+            *others, texts = batch.columns
+            bits = [fingerprint(t.as_py()) for t in texts]
+            yield pa.RecordBatch.from_arrays([*others, pa.array(bits, pa.int64())], names=names)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id bigint, bits bigint")
+    return docs.mapInArrow(run, docs.drop("text").withColumn("bits", F.lit(0).cast("long")).schema)
 
 
 def _signed(mask: int) -> int:
@@ -140,6 +142,17 @@ def fingerprint_links(bits: DataFrame) -> DataFrame:
     return members.sortWithinPartitions("cell", "a", "b").mapInArrow(_links, "src bigint, dst bigint")
 
 
+def _components(marked: DataFrame) -> DataFrame:
+    """(bits, first, component): the group of each fingerprint, and the least doc_id that has the fingerprint."""
+    distinct = marked.groupBy("bits").agg(F.min("doc_id").alias("first"))
+    links = saved(fingerprint_links(distinct.select("bits")), "fingerprint-links")
+    linked = links.select(F.col("src").alias("id")).union(links.select("dst"))
+    groups = connected_components(linked, links)
+    return distinct.join(groups, distinct["bits"] == groups["id"], "left").select(
+        "bits", "first", F.coalesce("component", "bits").alias("component")
+    )
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """Group documents whose fingerprints differ in at most MAX_BITS bits, directly or by a chain.
 
@@ -148,14 +161,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     linked like any other. Repeated rows give repeated rows of one group; rows without a doc_id get a
     group like others, whose component_id is null only if no member has an id.
     """
-    marked = saved(fingerprints(docs), "fingerprints")
-    distinct = marked.groupBy("bits").agg(F.min("doc_id").alias("first"))
-    links = saved(fingerprint_links(distinct.select("bits")), "fingerprint-links")
-    linked = links.select(F.col("src").alias("id")).union(links.select("dst"))
-    groups = connected_components(linked, links)
-    member = distinct.join(groups, distinct["bits"] == groups["id"], "left").select(
-        "bits", "first", F.coalesce("component", "bits").alias("component")
-    )
+    marked = saved(fingerprints(docs.select(F.col("doc_id").cast("long"), "text")), "fingerprints")
+    member = _components(marked)
     least = member.groupBy("component").agg(F.min("first").alias("component_id"))
     named = member.join(least, "component").select("bits", "component_id")
     return marked.join(named, "bits").select(
@@ -164,12 +171,18 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """Keep one document of each near-duplicate group: the one with the least doc_id.
+    """Keep exactly one row of each near-duplicate group: one with the least doc_id.
 
-    All columns stay. If several rows share that doc_id, one of them is kept.
+    All columns stay. Rows are told apart by doc_id and text, so documents without an id, or with an id
+    that others have too, are kept or left out like any other.
     """
-    kept = near_duplicate_groups(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    kept = kept.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_rows"))
-    named = docs.join(kept.withColumnRenamed("doc_id", "_kept"), F.col("doc_id").eqNullSafe(F.col("_kept")))
+    digest = F.md5(F.coalesce("text", F.lit("")).cast("binary"))
+    marked = saved(fingerprints(docs.select(F.col("doc_id").cast("long"), digest.alias("digest"), "text")), "fingerprints")
+    # Rows with the same id and text have the same fingerprint, so they are in one group.
+    rows = marked.groupBy("doc_id", "digest", "bits").agg(F.count(F.lit(1)).alias("n"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest", "n"))
+    kept = rows.join(_components(marked), "bits").groupBy("component").agg(first.alias("row"))
+    kept = kept.select(F.col("row.doc_id").alias("_kept"), F.col("row.digest").alias("_text"), F.col("row.n").alias("_rows"))
+    named = docs.withColumn("_digest", digest).join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")) & (F.col("_digest") == F.col("_text")))
     single = named.where("_rows = 1").select(docs.columns)
-    return single.unionByName(named.where("_rows > 1").select(docs.columns).dropDuplicates(["doc_id"]))
+    return single.unionByName(named.where("_rows > 1").dropDuplicates(["doc_id", "_digest"]).select(docs.columns))
