@@ -237,6 +237,16 @@ def test_language_is_recognised_on_held_out_texts(spark, no_docs):
     assert {r.doc_id for r in language_id.in_known_languages(docs).collect()} >= {i for i, t, _ in made if len(t) > 100}
 
 
+def test_texts_in_an_unlearned_language_are_rejected(spark):
+    rng = random.Random(12)
+    made = [(i, made_up_text(rng, rng.randint(30, 60), lang), lang) for i in range(600) for lang in [rng.choice(["en", "de"])]]
+    # A made-up language that no label names.
+    other = [(i, " ".join("".join(rng.choices(["ka", "mo", "zi", "pu", "lla"], k=3)) for _ in range(40)), None) for i in range(1000, 1100)]
+    kept = {r.doc_id for r in language_id.in_known_languages(spark.createDataFrame(made + other, "doc_id bigint, text string, lang string")).collect()}
+    assert not kept & {i for i, _, _ in other}
+    assert len(kept) >= 0.98 * len(made)
+
+
 def test_repeated_passages_equal_plain_windows(docs, rows):
     split = [(r[0], WORD.findall(r[1] or "")) for r in rows]
     seen = Counter(tuple(w[i : i + 35]) for _, w in split for i in range(len(w) - 34))

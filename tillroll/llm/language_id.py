@@ -99,8 +99,8 @@ def train(examples: list[tuple[int, np.ndarray, np.ndarray]], languages: list[st
 
         model.temperature = float(min(np.geomspace(0.05, 20, 40), key=loss))
         best = [softmax(r / model.temperature).max() for r in raw]
-        # Half-way between the least certain known texts and a blind guess.
-        model.limit = (min(0.5, float(np.quantile(best, MOST_REJECTED))) + 1 / len(languages)) / 2
+        # So few texts don't show how uncertain the rarest known ones are: go a quarter of the way to a blind guess.
+        model.limit = 0.75 * float(np.quantile(best, MOST_REJECTED)) + 0.25 / len(languages)
     return model
 
 
