@@ -7,6 +7,7 @@ stage to the shared folder and reads it back for the next, so a stage that is do
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.llm import byte_bpe, corpus_jobs, language_id, repeated_passages, simhash_groups, source_mix
 from tillroll.session import saved
@@ -34,8 +35,14 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Encode the texts; the ids column holds little-endian unsigned 32-bit token ids."""
-    return byte_bpe.encode(docs, corpus_jobs.default_ranks())
+    """Encode the texts and decode them again.
+
+    The ids column holds little-endian unsigned 32-bit token ids, decoded_sha256 the digest of the text
+    that they decode to.
+    """
+    ranks = corpus_jobs.default_ranks()
+    decoded = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
+    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 STAGES = [

@@ -13,6 +13,7 @@ import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tillroll.llm import (
     balanced_shards,
     byte_bpe,
@@ -142,6 +143,11 @@ def test_tokens_decode_to_the_texts(docs, rows):
     assert Counter((r.doc_id, bytes(r.decoded)) for r in tokens.collect()) == Counter((r[0], (r[1] or "").encode()) for r in rows)
 
 
+def test_the_last_stage_gives_the_digest_of_the_decoded_text(spark, docs, rows):
+    found = corpus_pipeline.token_ids(spark, docs, "").select("doc_id", "decoded_sha256").collect()
+    assert Counter(map(tuple, found)) == Counter((r[0], hashlib.sha256((r[1] or "").encode()).hexdigest()) for r in rows)
+
+
 def plain_fingerprint(text: str | None) -> int:
     words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
