@@ -14,9 +14,11 @@ from tillroll.llm import (
     balanced_shards,
     byte_bpe,
     chat_examples,
+    collocations,
     language_id,
     license_scan,
     nearest_neighbours,
+    odd_sketches,
     quality_cascade,
     repeated_passages,
     simhash_groups,
@@ -80,3 +82,13 @@ def passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mix the sources to their target weights and report the words taken from each document."""
     return source_mix.words_taken(read_table(spark, tables_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find the strongest collocations of each language in the whole corpus."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group documents that share most of their word shingles, and mark the one of each group to keep."""
+    return odd_sketches.similar_document_groups(read_table(spark, tables_dir, "documents"))

@@ -19,9 +19,21 @@ SLICE_BYTES = 1 << 20
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
-_BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
-_INVERSE = pow(_BASE, -1, 1 << 64)
-_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+PRIME = (1 << 31) - 1
+_LOW = np.uint64(PRIME)
+_BASES = (1_217_083_943, 777_767_777)
+_powers = [(np.ones(1, np.uint64), np.ones(1, np.uint64)) for _ in _BASES]
+
+
+def laid_out(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of texts, none of them null, and where each starts; the last offset is where they end."""
+    if not len(texts):
+        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
+    texts = texts.cast(pa.large_string())
+    _, bounds, body = texts.buffers()
+    offsets = np.frombuffer(bounds, np.int64, len(texts) + 1, texts.offset * 8)
+    data = np.frombuffer(body, np.uint8) if body is not None and body.size else np.zeros(0, np.uint8)
+    return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
 def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
@@ -29,14 +41,9 @@ def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[pa.Rec
 
     A null text counts as an empty one. A text longer than a slice is a slice of its own.
     """
-    texts = pc.fill_null(batch.column(batch.schema.get_field_index(column)), "").cast(pa.large_string())
-    if not len(texts):
-        return
-    _, bounds, body = texts.buffers()
-    offsets = np.frombuffer(bounds, np.int64, len(texts) + 1, texts.offset * 8)
-    data = np.frombuffer(body, np.uint8) if body is not None and body.size else np.zeros(0, np.uint8)
+    data, offsets = laid_out(pc.fill_null(batch.column(batch.schema.get_field_index(column)), ""))
     at = 0
-    while at < len(texts):
+    while at < batch.num_rows:
         end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + SLICE_BYTES, "right")) - 1)
         yield batch.slice(at, end - at), data[offsets[at] : offsets[end]], offsets[at : end + 1] - offsets[at]
         at = end
@@ -64,23 +71,46 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse, at least ``n`` of each."""
-    if len(_powers[0]) < n:
+def _reduced(values: np.ndarray) -> np.ndarray:
+    """Values below 2**62 modulo PRIME, or PRIME itself for zero."""
+    values = (values & _LOW) + (values >> np.uint64(31))
+    return (values & _LOW) + (values >> np.uint64(31))
+
+
+def powers(n: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Powers of each hash base and of its inverse modulo PRIME, at least ``n`` of each."""
+    if len(_powers[0][0]) < n:
         size = max(n, SLICE_BYTES + 1)
-        for i, base in enumerate((_BASE, _INVERSE)):
-            factors = np.full(size, base, np.uint64)
-            factors[0] = 1
-            _powers[i] = np.cumprod(factors, dtype=np.uint64)
-    return _powers[0], _powers[1]
+        for i, base in enumerate(_BASES):
+            made = []
+            for factor in (base, pow(base, -1, PRIME)):
+                found = np.ones(1, np.uint64)
+                while len(found) < size:
+                    found = np.concatenate([found, _reduced(found * np.uint64(pow(factor, len(found), PRIME)))])
+                made.append(found)
+            _powers[i] = tuple(made)
+    return _powers
 
 
 def hashed(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hash of each run ``values[start:end]``: equal runs hash alike wherever they stand."""
-    up, down = powers(len(values) + 1)
-    total = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * up[: len(values)], out=total[1:])
-    return mixed((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    """62-bit hash of each run ``values[start:end]``: equal runs hash alike wherever they stand.
+
+    Runs are read as polynomials modulo a prime, at two places. Modulo a power of two, different runs with the same hash would
+    be easy to find.
+    """
+    if values.dtype == np.uint8:
+        halves = [values.astype(np.uint64)] * 2
+    else:
+        spread = mixed(values.astype(np.uint64))
+        halves = [spread >> np.uint64(33), spread & _LOW]
+    small = values.dtype == np.uint8 and len(values) < 1 << 25  # products then add up to less than 2**64
+    lanes = []
+    for half, (up, down) in zip(halves, powers(len(values) + 1)):
+        terms = half * up[: len(values)]
+        total = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(terms if small else _reduced(terms), out=total[1:])
+        lanes.append(_reduced(_reduced(total[ends] - total[starts]) * down[starts]) % np.uint64(PRIME))
+    return mixed(mixed(lanes[0] << np.uint64(31) | lanes[1]) + (ends - starts).astype(np.uint64))
 
 
 def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
