@@ -305,6 +305,15 @@ def test_empty_tables_give_empty_results(no_docs):
     assert byte_bpe.token_digests(no_docs, corpus_jobs.default_ranks()).count() == 0
 
 
+def test_stages_keep_columns_that_are_named_like_their_own(spark, rows):
+    schema = DOCS.replace("n_chars", "unit").replace("kept", "runs").replace("ids", "bits")
+    named = spark.createDataFrame(rows, schema)
+    for stage in (language_id.in_known_languages, simhash_groups.keep_one_of_each, repeated_passages.without_repeated_passages, source_mix.mixed_corpus):
+        found = stage(named)
+        assert found.dtypes == named.dtypes
+        assert {(r.unit, r.runs, r.bits) for r in found.collect()} == {(1, "x", "y")}
+
+
 def test_stages_keep_the_columns(docs):
     for stage in (language_id.in_known_languages, simhash_groups.keep_one_of_each, repeated_passages.without_repeated_passages, source_mix.mixed_corpus):
         assert stage(docs).dtypes == docs.dtypes

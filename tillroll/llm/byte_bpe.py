@@ -220,7 +220,8 @@ def decode(tokens: DataFrame, ranks_path: str, ids: str = "ids", column: str = "
     schema = T.StructType([*tokens.schema.fields, T.StructField(column, T.BinaryType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _chunks(name).vocabulary.tokens.__getitem__
+        with open(SparkFiles.get(name), "rb") as file:
+            known = {rank: token for token, rank in read_ranks(file).items()}.__getitem__
         for batch in batches:
             packed = batch.column(batch.schema.get_field_index(ids)).to_pylist()
             decoded = [b"".join(map(known, memoryview(p).cast("I"))) if p else b"" for p in packed]

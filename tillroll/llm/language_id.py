@@ -14,10 +14,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm import text_batches
+from tillroll.llm.columns import reads
 from tillroll.session import ship_package
 
 BUCKETS = 1 << 15
@@ -35,6 +37,13 @@ UNKNOWN = "und"
 FOLDED = np.array([c if c >= 128 or 97 <= c <= 122 else 32 for c in range(256)], np.uint32)
 
 
+def lowered(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Runs of rows with the bytes of their texts in lower case, and where each text starts."""
+    for rows, _, _ in text_batches.slices(batch):
+        texts = pc.utf8_lower(pc.fill_null(rows.column(rows.schema.get_field_index("text")), ""))
+        yield rows, *text_batches.laid_out(texts)
+
+
 def subwords(data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
     """Bucket numbers of all subwords of each text."""
     folded = FOLDED[data]
@@ -120,12 +129,12 @@ def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Model |
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, data, offsets in text_batches.slices(batch):
+            for rows, data, offsets in lowered(batch):
                 found = [np.unique(b, return_counts=True) for b in subwords(data, offsets)]
                 buckets, counts = (pa.array([f[i].astype(np.int32) for f in found], pa.list_(pa.int32())) for i in (0, 1))
                 yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), buckets, counts], names=["doc_id", "lang", "buckets", "counts"])
 
-    sample = known.where(drawn).select(F.col("doc_id").cast("long"), "lang", F.lower("text").alias("text"))
+    sample = known.where(drawn).select(F.col("doc_id").cast("long"), "lang", "text")
     rows = sample.mapInArrow(run, "doc_id bigint, lang string, buckets array<int>, counts array<int>").toArrow()
     rows = rows.sort_by([("doc_id", "ascending"), ("lang", "ascending")])
     languages = sorted(set(rows["lang"].to_pylist()))
@@ -146,12 +155,12 @@ def predict(docs: DataFrame, model: Model | None) -> DataFrame:
     ship_package(docs.sparkSession)
     docs = docs.drop("lang_pred", "lang_score", "lang_rejected")
     names = docs.columns
-    read = docs.withColumns({"_folded": F.lower("text"), "_letters": F.coalesce(F.rlike("text", F.lit(r"\p{L}")), F.lit(False))})
+    read = docs.withColumn("_letters", F.coalesce(F.rlike("text", F.lit(r"\p{L}")), F.lit(False)))
     schema = docs.withColumns({"lang_pred": F.lit(""), "lang_score": F.lit(0.0), "lang_rejected": F.lit(False)}).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, data, offsets in text_batches.slices(batch, "_folded"):
+            for rows, data, offsets in lowered(batch):
                 letters = rows.column(rows.schema.get_field_index("_letters")).to_pylist()
                 languages, scores, rejected = [], [], []
                 for known, buckets in zip(letters, subwords(data, offsets)):
@@ -178,6 +187,7 @@ def language_predictions(docs: DataFrame) -> DataFrame:
     return judged.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
 
 
+@reads("doc_id", "text", "lang")
 def in_known_languages(docs: DataFrame) -> DataFrame:
     """Keep the documents whose language the model recognises; columns stay as they are."""
     model = fit(docs.select("doc_id", "text", "lang").where(~held_out(F.col("doc_id"))))

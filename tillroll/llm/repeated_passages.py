@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.llm import text_batches
+from tillroll.llm.columns import reads
 from tillroll.session import saved, ship_package
 
 PASSAGE_WORDS = 35
@@ -177,6 +178,7 @@ def kept_digests(docs: DataFrame) -> DataFrame:
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+@reads("doc_id", "text", "n_chars")
 def without_repeated_passages(docs: DataFrame) -> DataFrame:
     """The same documents, with the text of those that hold a repeated passage cut down to the rest."""
     kept = remove_repeated_passages(docs)

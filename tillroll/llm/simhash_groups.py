@@ -24,6 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.columns import reads
 from tillroll.operators.graph import connected_components
 from tillroll.session import saved, ship_package
 
@@ -170,6 +171,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     )
 
 
+@reads("doc_id", "text")
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """Keep exactly one row of each near-duplicate group: one with the least doc_id.
 

@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.llm.columns import reads
 from tillroll.operators.ordering import number_rows
 from tillroll.session import saved, ship_package
 
@@ -147,6 +148,7 @@ def words_taken(docs: DataFrame) -> DataFrame:
     )
 
 
+@reads("doc_id", "text", "source")
 def mixed_corpus(docs: DataFrame) -> DataFrame:
     """The mix itself: every document as often as it is taken, with the columns it had."""
     copies = copies_by_document(docs).where("copies > 0").groupBy("unit").agg(F.collect_list("copies").alias("_copies"))
