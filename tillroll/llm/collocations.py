@@ -13,6 +13,7 @@ the filter leaves, and the longest ones, word for word: counts are exact whateve
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -26,8 +27,8 @@ from tillroll.session import fresh_folder, saved, ship_package
 
 LONGEST = 4
 SHARDS = 3
-# Bits of the filter of frequent phrases, a power of two: 16 MB, whatever the size of the corpus.
-FILTER_BITS = 1 << 27
+# Bits of the filter of frequent phrases, a power of two: 8 MB, whatever the size of the corpus.
+FILTER_BITS = 1 << 26
 # Keys that a task gathers before it adds them up.
 BUFFER_KEYS = 1 << 22
 NO_LANGUAGE = "und"
@@ -46,6 +47,12 @@ class PhraseFilter:
     def __init__(self, words: np.ndarray | None = None):
         self.words = np.zeros(FILTER_BITS // 64, np.uint64) if words is None else words
 
+    def __getstate__(self) -> bytes:
+        return zlib.compress(self.words.tobytes(), 1)  # it travels with every scan, and few bits are set
+
+    def __setstate__(self, packed: bytes) -> None:
+        self.words = np.frombuffer(zlib.decompress(packed), np.uint64)
+
     def _has(self, places: np.ndarray) -> np.ndarray:
         places = places % np.uint64(FILTER_BITS)
         return (self.words[places >> np.uint64(6)] >> (places & np.uint64(63))) & np.uint64(1) != 0
