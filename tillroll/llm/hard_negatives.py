@@ -20,11 +20,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.operators.ordering import number_rows
 from tillroll.session import saved, ship_package
 
 # Vectors of a block, blocks of a shelf, and zone maps of a page.
 BLOCK_ROWS = 512
-SHELF_BLOCKS = 32
+SHELF_BLOCKS = 8
 PAGE_ZONES = 2048
 # Anchors that are compared with a shelf or a page at once.
 ANCHOR_ROWS = 128
@@ -102,8 +103,7 @@ def _ordered(vectors: DataFrame) -> DataFrame:
 
     order = [F.octet_length("vector"), F.col("label"), F.col("curve"), F.col("vec_id")]
     placed = vectors.mapInArrow(run, "vec_id bigint, label bigint, vector binary, curve bigint")
-    placed = placed.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("row", F.monotonically_increasing_id())
-    return saved(placed.drop("curve"), "vectors-by-curve")
+    return saved(number_rows(placed, order, "row", "long").drop("curve"), "vectors-by-curve")
 
 
 def _zones(vectors: DataFrame) -> DataFrame:
