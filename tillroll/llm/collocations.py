@@ -197,7 +197,7 @@ def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
         counted = counted.mapInArrow(_scan(filters[scan], cycle_ago), "key bigint, n bigint")
         reached = counted.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= share)
         filters.append(filters[scan].with_keys(reached.select("key")))
-    named = texts.select("lang", "text").mapInArrow(_named(filters[-1]), "lang string, words int, phrase string, n bigint")
+    named = docs.select("lang", "text").mapInArrow(_named(filters[-1]), "lang string, words int, phrase string, n bigint")
     return named.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 
