@@ -7,11 +7,13 @@ import tempfile
 from pathlib import Path
 
 import pytest
+from pyspark.sql import Row
 
 from tillroll.operators.cleaning import clean_untyped_table
-from tillroll.plans import report_job
+from tillroll.plans import csv_jobs, report_job
 from tillroll.plans.reports import Roles
-from tillroll.sources.files import read_csv_files
+from tillroll.sources.files import csv_records, loaded, read_csv_files, set_apart
+from tillroll.sources.versions import Versions
 
 # Made-up tables: padding, a null token, a blank row, a repeated row, missing keys and dates.
 SALES = """ order_id ,sku,qty,price,sold_on
@@ -74,9 +76,10 @@ def test_reports_from_csv_files(spark, day_format):
     sources = report_job.file_sources(spark, files, day_format)
     counts = dict(report_job.run_report_job(spark, sources, ROLES, f"{folder}/out").collect())
     assert counts == {"Monthly_Report": 5, "Sellers_Report": 4, "Detailed_Sellers_Report": 5}
-    assert written(folder / "out/Monthly_Report") == MONTHLY
-    assert written(folder / "out/Sellers_Report") == PIVOT
-    assert written(folder / "out/Detailed_Sellers_Report") == DETAIL
+    reports = Versions(spark, f"{folder}/out")
+    assert written(Path(reports.path("Monthly_Report"))) == MONTHLY
+    assert written(Path(reports.path("Sellers_Report"))) == PIVOT
+    assert written(Path(reports.path("Detailed_Sellers_Report"))) == DETAIL
 
 
 def test_types_come_from_all_values_once_cleaned(spark):
@@ -93,3 +96,67 @@ def test_types_come_from_all_values_once_cleaned(spark):
 def test_workbooks_are_not_read_as_csv(spark):
     with pytest.raises(ValueError):
         read_csv_files(spark, "/nowhere/Sales.XLSX")
+
+
+def files(contents: dict[str, str]) -> str:
+    folder = Path(tempfile.mkdtemp(prefix="csv-files-"))
+    for name, text in contents.items():
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
+def test_files_are_read_by_their_own_headers(spark):
+    folder = files({
+        "a b.csv": "id,name,n\n1,x,2\n",
+        "b.CSV": "\ufeffn, name ,id\r\n3,\"y, \"\"z\"\"\",4\r\n",
+        "c.csv": "name\nonly\n",
+    })
+    rows = loaded(csv_records(spark, folder, multi_line=True))
+    assert sorted(map(repr, rows.select("id", "name", "n").collect())) == sorted(map(repr, [
+        Row(id="1", name="x", n="2"), Row(id="4", name='y, "z"', n="3"), Row(id=None, name="only", n=None),
+    ]))
+
+
+# Made-up records: short, overlong, with quotes inside a cell, and quoted cells that hold what separates others.
+BROKEN = '''a,b,c
+1,2,3
+4
+5,6,7,8
+"p,q","r
+s,t","u ""v"""
+TV 32",x,y
+"k,l",m,n,"o,o"
+9,10,11
+'''
+
+
+def test_broken_records_are_filled_or_set_apart_and_spare_the_others(spark):
+    records = csv_records(spark, files({"x.csv": BROKEN}), multi_line=True)
+    assert sorted(loaded(records).collect(), key=repr) == sorted([
+        Row(a="1", b="2", c="3"), Row(a="4", b=None, c=None), Row(a="p,q", b="r\ns,t", c='u "v"'),
+        Row(a='TV 32"', b="x", c="y"), Row(a="9", b="10", c="11"),
+    ], key=repr)
+    apart = set_apart(records).collect()
+    assert sorted(r.record.strip() for r in apart) == ['"k,l",m,n,"o,o"', "5,6,7,8"]
+    assert all(r.file.endswith("x.csv") for r in apart)
+    with pytest.raises(Exception, match="more fields than the header"):
+        read_csv_files(spark, files({"x.csv": BROKEN}), multi_line=True).collect()
+
+
+def test_ingest_keeps_broken_records_and_repeats_nothing(spark):
+    header = "order_id,product_id,quantity,price,sale_date,line_total\n"
+    folder = files({"1.csv": header + "O1,P1,1,2.50,2025-01-02,\nO1, P1 ,1,2.5,2025-01-02,NA\nO2,P2,1,3\n,,,,,\nO3,P3,1,1,2025-01-01,1,x\n"})
+    root = tempfile.mkdtemp(prefix="ingest-")
+    once = sorted(map(repr, csv_jobs.ingest_sales_files(spark, folder, root).collect()))
+    assert len(once) == 2
+    assert [r.record for r in Versions(spark, root).table("broken_records").collect()] == ["O3,P3,1,1,2025-01-01,1,x"]
+    assert sorted(map(repr, csv_jobs.ingest_sales_files(spark, folder, root).collect())) == once
+    assert Versions(spark, root).latest("sales")["version"] == 1
+
+
+@pytest.mark.parametrize("names", [["a.json"], ["a.csv", "b.txt"], []])
+def test_sources_that_are_not_csv_are_refused_by_name(spark, names):
+    with pytest.raises(ValueError, match="source orders"):
+        read_csv_files(spark, files(dict.fromkeys(names, "a,b\n1,2\n")), name="orders")
+    with pytest.raises(ValueError, match="source orders"):
+        read_csv_files(spark, "/nowhere/at/all.csv", name="orders")

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import tempfile
+from pathlib import Path
 
 import pytest
 
 from tillroll.plans import report_job
 from tillroll.sources import workbook
+from tillroll.sources.versions import Versions
 
 
 def test_restart_after_a_stop_finishes_without_lost_or_repeated_rows(spark, small_dir, monkeypatch):
@@ -26,7 +28,7 @@ def test_restart_after_a_stop_finishes_without_lost_or_repeated_rows(spark, smal
     fresh = dict(report_job._run(spark, small_dir, fresh_root, "csv", report_job.REPORT_ROLES).collect())
     assert resumed == fresh
     for name, rows in resumed.items():
-        written = spark.read.options(**report_job.CSV_OPTIONS).csv(f"{root}/{name}").count()
+        written = spark.read.options(**report_job.CSV_OPTIONS).csv(Versions(spark, root).path(name)).count()
         assert written == rows
     again = dict(report_job._run(spark, small_dir, root, "csv", report_job.REPORT_ROLES).collect())
     assert again == resumed
@@ -59,7 +61,36 @@ def test_changed_sales_replace_the_earlier_report(spark, small_dir):
 
     def written(chain) -> tuple[int, int]:
         rows = dict(report_job.run_report_job(spark, chain, report_job.REPORT_ROLES, root).collect())[report_job.DETAIL]
-        return rows, spark.read.options(**report_job.CSV_OPTIONS).csv(f"{root}/{report_job.DETAIL}").count()
+        return rows, spark.read.options(**report_job.CSV_OPTIONS).csv(Versions(spark, root).path(report_job.DETAIL)).count()
 
     before, after = written([few, *sources[1:]]), written(sources)
     assert before[0] == before[1] < after[0] == after[1]
+
+
+def test_readers_see_whole_versions_only(spark):
+    root = tempfile.mkdtemp(prefix="versions-")
+    rows = spark.range(5)
+    assert Versions(spark, root).publish_table("t", "a", rows).count() == 5
+
+    def stopped(folder: str) -> None:
+        spark.range(3).write.parquet(folder)
+        raise RuntimeError("stopped for the test")
+
+    with pytest.raises(RuntimeError):
+        Versions(spark, root).publish("t", "b", stopped)
+    # Made up: a record whose writing was cut off.
+    (Path(root) / "versions" / "part-cut.json").write_text('{"name": "t", "version": 9, "fol')
+    found = Versions(spark, root)
+    assert found.table("t").count() == 5 and found.done("t", "a") and not found.done("t", "b")
+    assert found.publish_table("t", "b", spark.range(7)).count() == 7
+    assert Versions(spark, root).publish_table("t", "b", spark.range(1)).count() == 7
+    assert found.table("t", 1).count() == 5
+    with pytest.raises(ValueError):
+        found.path("other")
+
+
+def test_report_keeps_empty_texts_apart_from_nulls(spark):
+    path = tempfile.mkdtemp(prefix="report-") + "/report"
+    rows = [("", 1.0), (None, 2.0), ('a "b", c\n d ', None), (" ", 0.1)]
+    spark.createDataFrame(rows, "text string, n double").write.options(**report_job.CSV_OPTIONS).csv(path)
+    assert sorted(map(repr, map(tuple, report_job.read_report(spark, path, "text string, n double").collect()))) == sorted(map(repr, rows))

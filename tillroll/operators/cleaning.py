@@ -7,7 +7,7 @@ column, so even a heavily repeated row is spread by its full value, not by a sin
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -27,7 +27,7 @@ from tillroll.functions.text import (
 )
 
 
-def _quoted(name: str) -> Column:
+def quoted(name: str) -> Column:
     return F.col(f"`{name.replace('`', '``')}`")
 
 
@@ -53,7 +53,7 @@ def trim_cells(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame
     """Strip outer white space from every text cell; nulls and other columns are untouched."""
     chosen = set(string_columns(df) if columns is None else columns)
     return df.select(
-        *[strip_cell(_quoted(c)).alias(c) if c in chosen else _quoted(c) for c in df.columns]
+        *[strip_cell(quoted(c)).alias(c) if c in chosen else quoted(c) for c in df.columns]
     )
 
 
@@ -61,12 +61,12 @@ def nullify_cells(df: DataFrame, columns: Iterable[str] | None = None) -> DataFr
     """Strip text cells and turn null tokens into nulls."""
     chosen = set(string_columns(df) if columns is None else columns)
     return df.select(
-        *[clean_cell(_quoted(c)).alias(c) if c in chosen else _quoted(c) for c in df.columns]
+        *[clean_cell(quoted(c)).alias(c) if c in chosen else quoted(c) for c in df.columns]
     )
 
 
 def any_filled(columns: Iterable[str]) -> Column:
-    return reduce(lambda a, b: a | b, [_quoted(c).isNotNull() for c in columns])
+    return reduce(lambda a, b: a | b, [quoted(c).isNotNull() for c in columns])
 
 
 def drop_blank_rows(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
@@ -82,10 +82,10 @@ def type_cells(
 
     def typed(c: str) -> Column:
         if c in numbers:
-            return to_number(_quoted(c)).alias(c)
+            return to_number(quoted(c)).alias(c)
         if c in days:
-            return to_day(_quoted(c)).alias(c)
-        return _quoted(c)
+            return to_day(quoted(c)).alias(c)
+        return quoted(c)
 
     return df.select(*[typed(c) for c in df.columns])
 
@@ -104,7 +104,7 @@ def clean_table(
     """
     df = trim_headers(df)
     if columns is not None:
-        df = df.select(*[_quoted(c) for c in columns])
+        df = df.select(*[quoted(c) for c in columns])
     if renames:
         df = df.withColumnsRenamed(dict(renames))
     df = nullify_cells(df)
@@ -112,13 +112,13 @@ def clean_table(
     return distinct_filled(df)
 
 
-def inferred_types(df: DataFrame, day_format: str = DAY_FORMAT) -> dict[str, str]:
+def inferred_types(df: DataFrame, day_format: str = DAY_FORMAT, typed: Collection[str] | None = None) -> dict[str, str]:
     """The narrowest type that holds every value of each text column, from one pass over all rows.
 
     Types are bigint, double, boolean, date (days in ``day_format``) and string. A column without
-    values is a double, as CSV readers have it.
+    values is a double, as CSV readers have it. With ``typed``, only columns of these names are looked at.
     """
-    columns = string_columns(df)
+    columns = [c for c in string_columns(df) if typed is None or c in typed]
     if not columns:
         return {}
 
@@ -132,8 +132,8 @@ def inferred_types(df: DataFrame, day_format: str = DAY_FORMAT) -> dict[str, str
 
     kinds = list(fits(F.lit("")))
     counts = df.agg(
-        *[F.count(_quoted(c)).alias(f"{i}_all") for i, c in enumerate(columns)],
-        *[F.count_if(test).alias(f"{i}_{kind}") for i, c in enumerate(columns) for kind, test in fits(_quoted(c)).items()],
+        *[F.count(quoted(c)).alias(f"{i}_all") for i, c in enumerate(columns)],
+        *[F.count_if(test).alias(f"{i}_{kind}") for i, c in enumerate(columns) for kind, test in fits(quoted(c)).items()],
     ).first()
     found = {}
     for i, c in enumerate(columns):
@@ -142,16 +142,19 @@ def inferred_types(df: DataFrame, day_format: str = DAY_FORMAT) -> dict[str, str
     return found
 
 
-def clean_untyped_table(df: DataFrame, day_format: str = DAY_FORMAT) -> DataFrame:
-    """The full cleaning of a source whose column types are not known: they are inferred."""
+def clean_untyped_table(df: DataFrame, day_format: str = DAY_FORMAT, typed: Collection[str] | None = None) -> DataFrame:
+    """The full cleaning of a source whose column types are not known: they are inferred.
+
+    Columns not named in ``typed`` stay text; by default none is left out.
+    """
     df = nullify_cells(trim_headers(df))
-    types = inferred_types(df, day_format)
+    types = inferred_types(df, day_format, typed)
 
     def typed(c: str) -> Column:
         kind = types.get(c, "string")
         if kind == "string":
-            return _quoted(c)
-        return (to_day(_quoted(c), day_format) if kind == "date" else _quoted(c).cast(kind)).alias(c)
+            return quoted(c)
+        return (to_day(quoted(c), day_format) if kind == "date" else quoted(c).cast(kind)).alias(c)
 
     return distinct_filled(df.select(*[typed(c) for c in df.columns]))
 
@@ -166,8 +169,8 @@ def distinct_filled(df: DataFrame) -> DataFrame:
     columns = df.columns
     return (
         df.withColumn("_filled", any_filled(columns))
-        .groupBy(*[_quoted(c) for c in columns])
+        .groupBy(*[quoted(c) for c in columns])
         .agg(F.max("_filled").alias("_filled"))
         .where(F.col("_filled"))
-        .select(*[_quoted(c) for c in columns])
+        .select(*[quoted(c) for c in columns])
     )

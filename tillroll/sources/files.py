@@ -1,25 +1,100 @@
 """Reading CSV files as users keep them: one file, several, a folder or a glob for each source.
 
+Every file is read by its own header, so files of one source may have their columns in any order or lack some.
 Cells stay text here. :func:`tillroll.operators.cleaning.clean_untyped_table` types them once they are
 trimmed and null tokens are gone, since padding would otherwise hide a number.
+
+Records that don't fit their header are never cut: a short one gets nulls for the fields it lacks, and an
+overlong one is set apart with its file and raw text.
 """
 
 from __future__ import annotations
 
+import csv
+from collections import defaultdict
 from collections.abc import Sequence
+from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillroll.operators.cleaning import quoted, trim_headers
+
+EXTENSIONS = (".csv", ".csv.gz", ".csv.bz2")
+# Columns beside the source's own: the file of a record, and the raw text of one with too many fields.
+FILE, OVERLONG = "_file", "_overlong"
+_RAW = "_raw"
+
 
-WORKBOOKS = (".xlsx", ".xls")
+def file_headers(spark: SparkSession, paths: Sequence[str]) -> dict[str, str]:
+    """The first line of each file that has one."""
+    lines = spark.read.text(list(paths)).select("value", "_metadata.file_path", "_metadata.file_block_start")
+    first = lines.where("file_block_start = 0").withColumn("at", F.monotonically_increasing_id())
+    found = first.groupBy("file_path").agg(F.min_by("value", "at").alias("header")).collect()
+    return {unquote(r["file_path"]): r["header"].lstrip("﻿").rstrip("\r") for r in found}
 
 
-def read_csv_files(spark: SparkSession, paths: str | Sequence[str], multi_line: bool = False) -> DataFrame:
-    """All rows of CSV files that share a header, every column as text.
+def csv_records(spark: SparkSession, paths: str | Sequence[str], multi_line: bool = False, name: str | None = None) -> DataFrame:
+    """All records of CSV files as text columns, with FILE and, for overlong records alone, OVERLONG.
 
-    ``multi_line`` allows line breaks inside quoted cells; Spark then reads each file in one task.
+    ``multi_line`` allows line breaks inside quoted cells; Spark then reads each file in one task. ``name`` is
+    what errors call the source. A missing or empty source and files other than CSV are errors.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    workbooks = [p for p in paths if p.lower().endswith(WORKBOOKS)]
-    if workbooks:
-        raise ValueError(f"workbooks are read as tables of cells, not as CSV: {workbooks}")
-    return spark.read.csv(paths, header=True, quote='"', escape='"', multiLine=multi_line, enforceSchema=False)
+    name = name or ", ".join(paths)
+    try:
+        headers = file_headers(spark, paths)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise ValueError(f"source {name} doesn't exist: {paths}") from error
+    others = sorted(f for f in headers if not f.lower().endswith(EXTENSIONS))
+    if others:
+        raise ValueError(f"source {name} has files that are not CSV: {others[:5]}")
+    if not headers:
+        raise ValueError(f"source {name} has no file with a header: {paths}")
+    files = defaultdict(list)
+    for file, header in headers.items():
+        files[header].append(file)
+    parts = [_same_header(spark, files[header], header, multi_line) for header in sorted(files)]
+    table = parts[0]
+    for part in parts[1:]:
+        table = table.unionByName(part, allowMissingColumns=True)
+    return table
+
+
+def _same_header(spark: SparkSession, files: list[str], header: str, multi_line: bool) -> DataFrame:
+    names = next(csv.reader([header]))
+    fields = [f"c{i}" for i in range(len(names))]
+    read = spark.read.schema(", ".join(f"{c} string" for c in [*fields, _RAW]))
+    options = {"header": True, "quote": '"', "escape": '"', "multiLine": multi_line, "columnNameOfCorruptRecord": _RAW}
+    rows = read.csv(files, **options)
+    # Spark keeps the raw text of every record with another number of fields. Quoted fields, which may hold commas,
+    # are taken out before fields are counted.
+    unquoted = F.regexp_replace(_RAW, r'(^|,)(?:"[^"]*+")++', "$1")
+    overlong = F.when(F.size(F.split(unquoted, ",", -1)) > len(names), F.col(_RAW))
+    marked = rows.select(*fields, F.col("_metadata.file_path").alias(FILE), overlong.alias(OVERLONG))
+    return trim_headers(marked.toDF(*names, FILE, OVERLONG))
+
+
+def loaded(records: DataFrame) -> DataFrame:
+    """The records that fit their header, without the columns FILE and OVERLONG."""
+    return records.where(F.col(OVERLONG).isNull()).drop(FILE, OVERLONG)
+
+
+def set_apart(records: DataFrame) -> DataFrame:
+    """(file, record, cells): the raw text of each overlong record, and its cells as far as the header goes."""
+    cells = F.array(*(quoted(c) for c in records.columns if c not in (FILE, OVERLONG)))
+    broken = records.where(F.col(OVERLONG).isNotNull())
+    return broken.select(F.col(FILE).alias("file"), F.col(OVERLONG).alias("record"), cells.alias("cells"))
+
+
+def read_csv_files(spark: SparkSession, paths: str | Sequence[str], multi_line: bool = False, name: str | None = None) -> DataFrame:
+    """All rows of CSV files, every column as text; an overlong record fails the job while it runs.
+
+    Use :func:`csv_records` to set overlong records apart instead.
+    """
+    records = csv_records(spark, paths, multi_line, name)
+    problem = F.concat(F.lit("a record has more fields than the header of "), FILE, F.lit(": "), OVERLONG)
+    return records.where(F.when(F.col(OVERLONG).isNotNull(), F.raise_error(problem)).otherwise(F.lit(True))).drop(FILE, OVERLONG)
