@@ -9,6 +9,7 @@ the sales as a lookup (broadcast when proven small, salted otherwise).
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,7 +19,9 @@ from tillroll.functions.text import clean_cell, strip_cell, to_number
 from tillroll.operators.joins import lookup_join
 from tillroll.plans import sqltext
 from tillroll.plans.cleaned import cleaned_sales, load_clean_sales
-from tillroll.sources.tables import AMENDMENTS, MANIFEST, SALES, read_table
+from tillroll.session import stable_folder
+from tillroll.sources.tables import AMENDMENTS, MANIFEST, SALES, read_table, table_path
+from tillroll.sources.versions import Versions, files_fingerprint
 
 SALE_COLUMNS = ("order_id", "product_id", "quantity", "price", "sale_date", "line_total")
 # Instant of the point-in-time view of the consolidated sales.
@@ -45,10 +48,13 @@ def _latest(value: str) -> Column:
     return F.max(candidate)["v"]
 
 
-def effective_corrections(amendments: DataFrame) -> DataFrame:
-    """One row per corrected order: whether it is deleted, and its latest quantity and price."""
+def effective_corrections(amendments: DataFrame, *others: str) -> DataFrame:
+    """One row per corrected order: whether it is deleted, and its latest quantity and price.
+
+    With ``others``, one row per order and value of these columns.
+    """
     relevant = amendments.where(F.col("op").isin("upsert", "delete") & F.col("order_id").isNotNull())
-    return relevant.groupBy("order_id").agg(
+    return relevant.groupBy("order_id", *others).agg(
         F.max(F.col("op") == "delete").alias("_deleted"),
         _latest("quantity").alias("_quantity"),
         _latest("price").alias("_price"),
@@ -74,9 +80,16 @@ def corrected_sales(spark: SparkSession, tables_dir: str, as_of: datetime | None
     return apply_corrections(load_clean_sales(spark, tables_dir), effective_corrections(amendments))
 
 
+def stored(spark: SparkSession, tables_dir: str, name: str, inputs: Sequence[str], build: Callable[[], DataFrame]) -> DataFrame:
+    """A consolidated table that is kept between runs and replaced in one step when an input has changed."""
+    tables = Versions(spark, stable_folder(spark, "consolidated", tables_dir))
+    mark = files_fingerprint(spark, *(table_path(tables_dir, i) for i in inputs))
+    return tables.table(name) if tables.done(name, mark) else tables.publish_table(name, mark, build())
+
+
 def consolidated_sales_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cleaned sales with every correction applied."""
-    return corrected_sales(spark, tables_dir)
+    """The stored sales table, brought up to date with every correction; the same ones again change nothing."""
+    return stored(spark, tables_dir, "sales", (SALES, AMENDMENTS), lambda: corrected_sales(spark, tables_dir))
 
 
 def amendments_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,10 +114,10 @@ def latest_upload_lines(sales_lines: DataFrame, manifest: DataFrame) -> DataFram
 
 
 def incremental_file_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cleaned sales keeping only the latest upload of each file path."""
+    """The stored sales of the latest upload of each file path; a new upload replaces the lines of earlier ones."""
     lines = read_table(spark, tables_dir, SALES, spread=True)
     manifest = read_table(spark, tables_dir, MANIFEST)
-    return cleaned_sales(latest_upload_lines(lines, manifest))
+    return stored(spark, tables_dir, "latest_uploads", (SALES, MANIFEST), lambda: cleaned_sales(latest_upload_lines(lines, manifest)))
 
 
 def _corrections_sql(as_of: str | None) -> str:

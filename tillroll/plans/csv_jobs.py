@@ -9,15 +9,10 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.ordering import number_rows
 from tillroll.plans.cleaned import cleaned_sales
-from tillroll.plans.report_job import MONTHLY, file_sources, read_report, rows_fingerprint, run_report_job
+from tillroll.plans.report_job import MONTHLY, file_sources, read_report, run_report_job
 from tillroll.plans.reports import Roles
 from tillroll.sources.files import csv_records, loaded, set_apart
-from tillroll.sources.versions import Versions
-
-
-def files_fingerprint(spark: SparkSession, paths: str | Sequence[str]) -> str:
-    """Changes when a file is added, removed or written again; no file is opened for it."""
-    return rows_fingerprint(spark.read.format("binaryFile").load(paths).select("path", "length", "modificationTime"))
+from tillroll.sources.versions import Versions, files_fingerprint
 
 
 def ingest_sales_files(spark: SparkSession, paths: str | Sequence[str], root: str) -> DataFrame:
@@ -28,7 +23,7 @@ def ingest_sales_files(spark: SparkSession, paths: str | Sequence[str], root: st
     Loading the same files again changes nothing.
     """
     tables = Versions(spark, root)
-    mark = files_fingerprint(spark, paths)
+    mark = files_fingerprint(spark, *([paths] if isinstance(paths, str) else paths))
     records = csv_records(spark, paths, multi_line=True, name="sales")
     tables.publish_table("broken_records", mark, set_apart(records))
     return tables.publish_table("sales", mark, cleaned_sales(loaded(records)))

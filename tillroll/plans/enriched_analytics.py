@@ -14,9 +14,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.text import MONEY, exact_sum, revenue
+from tillroll.functions.text import exact_sum, revenue
 from tillroll.plans import sqltext
 from tillroll.plans.enrichment import ENRICHED_COLUMNS, load_enriched
+from tillroll.session import saved
 
 # Months the regional revenue grid covers, inclusive.
 GRID_START = date(2023, 1, 1)
@@ -30,10 +31,6 @@ def _rev() -> Column:
     return revenue("line_total", "price", "quantity")
 
 
-def _money_sum(c: Column) -> Column:
-    return F.coalesce(F.sum(c.cast(MONEY)), F.lit(0).cast(MONEY))
-
-
 def _share(part: Column, whole: Column) -> Column:
     return F.when(whole != 0, part.cast("double") / whole.cast("double"))
 
@@ -118,8 +115,8 @@ def returns_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     return rows.groupBy("category").agg(
         F.count(F.lit(1)).alias("return_lines"),
-        (-_money_sum(F.col("quantity"))).cast("double").alias("returned_units"),
-        (-_money_sum(_rev())).cast("double").alias("refund"),
+        (-exact_sum(F.col("quantity"))).cast("double").alias("returned_units"),
+        (-exact_sum(_rev())).cast("double").alias("refund"),
     )
 
 
@@ -142,10 +139,10 @@ def region_seller_category_rollup(spark: SparkSession, tables_dir: str) -> DataF
         F.col("region").isNotNull() & F.col("seller_name").isNotNull() & F.col("category").isNotNull()
     )
     cells = rows.groupBy("region", "seller_name", "category").agg(
-        F.sum(F.col("price").cast(MONEY)).alias("_s"), F.count("price").alias("_n")
+        exact_sum("price").alias("_s"), F.count("price").alias("_n")
     )
     rolled = cells.rollup("region", "seller_name", "category").agg(
-        F.coalesce(F.sum("_s"), F.lit(0).cast(MONEY)).cast("double").alias("sum"),
+        exact_sum("_s").alias("sum"),
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("count"),
         (F.grouping("region") + F.grouping("seller_name") + F.grouping("category")).cast("int").alias("level"),
     )
@@ -157,7 +154,7 @@ def top_sellers_per_category(spark: SparkSession, tables_dir: str, top: int = 5)
     rows = load_enriched(spark, tables_dir).where(
         F.col("category").isNotNull() & F.col("seller_name").isNotNull()
     )
-    per_seller = rows.groupBy("category", "seller_name").agg(_money_sum(_rev()).alias("_rev"))
+    per_seller = rows.groupBy("category", "seller_name").agg(exact_sum(_rev()).alias("_rev"))
     ranked = per_seller.withColumn(
         "rank", F.rank().over(Window.partitionBy("category").orderBy(F.col("_rev").desc()))
     )
@@ -174,7 +171,7 @@ def category_month_over_month(spark: SparkSession, tables_dir: str) -> DataFrame
     )
     monthly = rows.groupBy(
         "category", F.year("sale_date").alias("year"), F.month("sale_date").alias("month")
-    ).agg(_money_sum(_rev()).alias("_rev"))
+    ).agg(exact_sum(_rev()).alias("_rev"))
     previous = Window.partitionBy("category").orderBy(F.col("year") * 12 + F.col("month")).rangeBetween(-1, -1)
     with_prev = monthly.withColumn("_prev", F.sum("_rev").over(previous))
     return with_prev.select(
@@ -191,7 +188,7 @@ def category_year_over_year(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("category").isNotNull() & F.col("sale_date").isNotNull()
     )
     yearly = rows.groupBy("category", F.year("sale_date").alias("year")).agg(
-        _money_sum(_rev()).alias("_rev")
+        exact_sum(_rev()).alias("_rev")
     )
     previous = Window.partitionBy("category").orderBy("year").rangeBetween(-1, -1)
     with_prev = yearly.withColumn("_prev", F.sum("_rev").over(previous))
@@ -208,7 +205,7 @@ def seller_running_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = load_enriched(spark, tables_dir).where(
         F.col("seller_id").isNotNull() & F.col("sale_date").isNotNull()
     )
-    daily = rows.groupBy("seller_id", "sale_date").agg(_money_sum(_rev()).alias("_rev"))
+    daily = rows.groupBy("seller_id", "sale_date").agg(exact_sum(_rev()).alias("_rev"))
     upto = Window.partitionBy("seller_id").orderBy("sale_date").rowsBetween(Window.unboundedPreceding, 0)
     return daily.select(
         "seller_id", "sale_date",
@@ -222,7 +219,7 @@ def category_share_by_seller(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = load_enriched(spark, tables_dir).where(
         F.col("seller_name").isNotNull() & F.col("category").isNotNull()
     )
-    cells = rows.groupBy("seller_name", "category").agg(_money_sum(_rev()).alias("_rev"))
+    cells = rows.groupBy("seller_name", "category").agg(exact_sum(_rev()).alias("_rev"))
     total = F.sum("_rev").over(Window.partitionBy("seller_name"))
     return cells.select(
         "seller_name", "category",
@@ -236,7 +233,7 @@ def seller_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = load_enriched(spark, tables_dir).where(
         F.col("category").isNotNull() & F.col("seller_id").isNotNull()
     )
-    cells = rows.groupBy("category", "seller_id").agg(_money_sum(_rev()).alias("_rev"))
+    cells = rows.groupBy("category", "seller_id").agg(exact_sum(_rev()).alias("_rev"))
     shares = cells.withColumn("_total", F.sum("_rev").over(Window.partitionBy("category"))).where(
         F.col("_total") != 0
     ).withColumn("_share", F.col("_rev").cast("double") / F.col("_total").cast("double"))
@@ -382,3 +379,47 @@ s AS (SELECT *, CAST(rev AS DOUBLE) / CAST(SUM(rev) OVER (PARTITION BY category)
              SUM(rev) OVER (PARTITION BY category) AS total FROM c)
 SELECT category, count(*) AS sellers, max(share) AS top_share, sum(share * share) AS hhi
 FROM s WHERE total <> 0 GROUP BY category"""
+
+
+def revenue_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category and year, the revenue change from the year before as price, volume and range effects.
+
+    Each product's year is laid beside its year before; a product sold in both with positive units has a price and a
+    volume effect, any other changes the range.
+    """
+    rows = load_enriched(spark, tables_dir).withColumn("_r", _rev())
+    rows = rows.dropna(subset=["category", "product_id", "sale_date", "quantity", "_r"])
+    keys = ["category", "product_id", "year"]
+    sums = saved(rows.groupBy("category", "product_id", F.year("sale_date").alias("year")).agg(
+        exact_sum("quantity").alias("u"), exact_sum("_r").alias("r")), "product-years")
+    zero = F.lit(0.0)
+    now = sums.select(*keys, "u", "r", zero.alias("u0"), zero.alias("r0"), F.lit(True).alias("now"))
+    before = sums.select("category", "product_id", (F.col("year") + 1).alias("year"), zero.alias("u"), zero.alias("r"),
+                         F.col("u").alias("u0"), F.col("r").alias("r0"), F.lit(False).alias("now"))
+    pairs = now.union(before).groupBy(*keys).agg(
+        *(F.sum(c).alias(c) for c in ("u", "r", "u0", "r0")), F.bool_or("now").alias("now"), F.bool_or(~F.col("now")).alias("before")
+    )
+    u, r, u0, r0 = (F.col(c) for c in ("u", "r", "u0", "r0"))
+    both = (u > 0) & (u0 > 0)
+    effects = pairs.groupBy("category", "year").agg(
+        exact_sum(r - r0).alias("change"),
+        exact_sum(F.when(both, (u - u0) * (r0 / u0))).alias("volume_effect"),
+        exact_sum(F.when(both, (r / u - r0 / u0) * u)).alias("price_effect"),
+        exact_sum(F.when(~both, r - r0)).alias("range_effect"),
+        F.bool_or("now").alias("now"), F.bool_or("before").alias("before"),
+    )
+    return effects.where("now AND before").select("category", "year", "change", "volume_effect", "price_effect", "range_effect")
+
+
+REVENUE_CHANGE_DRIVERS_SQL = f"""WITH {sqltext.ENRICHED.strip()},
+sums AS (
+  SELECT category, product_id, year(sale_date) AS y, {sqltext.money_sum('quantity')} AS u, {sqltext.money_sum(sqltext.revenue())} AS r FROM enriched
+  WHERE category IS NOT NULL AND product_id IS NOT NULL AND sale_date IS NOT NULL AND quantity IS NOT NULL AND {sqltext.revenue()} IS NOT NULL
+  GROUP BY ALL),
+pairs AS (
+  SELECT COALESCE(a.category, b.category) AS category, COALESCE(a.y, b.y + 1) AS y,
+    COALESCE(a.u, 0) AS u, COALESCE(a.r, 0) AS r, COALESCE(b.u, 0) AS u0, COALESCE(b.r, 0) AS r0
+  FROM sums a FULL JOIN sums b ON a.category = b.category AND a.product_id = b.product_id AND a.y = b.y + 1)
+SELECT category, CAST(y AS INTEGER), sum(r - r0), COALESCE(sum((u - u0) * r0 / u0) FILTER (WHERE u > 0 AND u0 > 0), 0),
+  COALESCE(sum((r / u - r0 / u0) * u) FILTER (WHERE u > 0 AND u0 > 0), 0), COALESCE(sum(r - r0) FILTER (WHERE NOT (u > 0 AND u0 > 0)), 0)
+FROM pairs WHERE (category, y) IN (SELECT (category, y) FROM sums) AND (category, y - 1) IN (SELECT (category, y) FROM sums) GROUP BY category, y"""

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.text import MONEY, exact_sum, revenue
+from tillroll.functions.text import exact_sum, revenue
 from tillroll.operators.joins import lookup_join
 from tillroll.operators.ordering import running_totals
 from tillroll.plans import sqltext
@@ -105,11 +105,11 @@ def price_outliers_per_product(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def product_revenue(sales: DataFrame) -> DataFrame:
-    """Exact revenue per non-null product id, as decimal."""
+    """Revenue per non-null product id."""
     return (
         sales.where(F.col("product_id").isNotNull())
         .groupBy("product_id")
-        .agg(F.coalesce(F.sum(_revenue().cast(MONEY)), F.lit(0).cast(MONEY)).alias("_rev"))
+        .agg(exact_sum(_revenue()).alias("_rev"))
     )
 
 

@@ -15,10 +15,24 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 RECORD = "name string, version bigint, folder string, fingerprint string, rows bigint"
 
 
+def rows_fingerprint(df: DataFrame) -> str:
+    """Row count and order-free checksum of a table, with its column names."""
+    checksum = F.sum(F.pmod(F.xxhash64(*[df[f"`{c}`"] for c in df.columns]), F.lit(1 << 31)))
+    count, total = df.agg(F.count(F.lit(1)), checksum).first()
+    return f"{df.columns}:{count}:{total}"
+
+
+def files_fingerprint(spark: SparkSession, *paths: str) -> str:
+    """Changes when a file is added, removed or written again; no file is opened for it."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    return rows_fingerprint(found.select("path", "length", "modificationTime"))
+
+
 class Versions:
     """The versions of all tables under a root folder, which any file system that Spark can write may hold."""
 
