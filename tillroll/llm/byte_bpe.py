@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.llm import text_batches
+from tillroll.llm.workers import tidy
 from tillroll.session import ship_package
 
 # How a text is split before merging; merges never cross these pieces.
@@ -149,6 +150,11 @@ class Chunks(dict):
         self.vocabulary = vocabulary
         self.split = regex.compile(PATTERN).findall
 
+    def forget(self) -> None:
+        """Drop what was worked out, but keep the vocabulary."""
+        self.clear()
+        self.vocabulary.memo.clear()
+
     def plain(self, text: str) -> bytes:
         ids = array("I")
         for piece in self.split(text):
@@ -203,13 +209,15 @@ def encode(docs: DataFrame, ranks_path: str, column: str = "text", ids: str = "i
     schema = T.StructType([*docs.schema.fields, T.StructField(ids, T.BinaryType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoded = _chunks(name).encode
+        chunks = _chunks(name)
+        encoded = chunks.encode
         for batch in batches:
             for rows, _, _ in text_batches.slices(batch, column):
                 texts = rows.column(rows.schema.get_field_index(column)).to_pylist()
                 yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(map(encoded, texts), pa.binary())], names=[*rows.schema.names, ids])
+        chunks.forget()
 
-    return docs.mapInArrow(run, schema)
+    return docs.mapInArrow(tidy(run), schema)
 
 
 def decode(tokens: DataFrame, ranks_path: str, ids: str = "ids", column: str = "decoded") -> DataFrame:
@@ -227,7 +235,7 @@ def decode(tokens: DataFrame, ranks_path: str, ids: str = "ids", column: str = "
             decoded = [b"".join(map(known, memoryview(p).cast("I"))) if p else b"" for p in packed]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())], names=[*batch.schema.names, column])
 
-    return tokens.mapInArrow(run, schema)
+    return tokens.mapInArrow(tidy(run), schema)
 
 
 def token_digests(docs: DataFrame, ranks_path: str) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm import text_batches
+from tillroll.llm.workers import tidy
 from tillroll.session import fresh_folder, saved, ship_package
 
 LONGEST = 4
@@ -194,10 +195,10 @@ def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
         if cycle_ago and (cycle_ago.words == filters[scan].words).all():
             break
         counted = texts.where(F.col("shard") == scan % SHARDS).select("lang", "text")
-        counted = counted.mapInArrow(_scan(filters[scan], cycle_ago), "key bigint, n bigint")
+        counted = counted.mapInArrow(tidy(_scan(filters[scan], cycle_ago)), "key bigint, n bigint")
         reached = counted.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= share)
         filters.append(filters[scan].with_keys(reached.select("key")))
-    named = docs.select("lang", "text").mapInArrow(_named(filters[-1]), "lang string, words int, phrase string, n bigint")
+    named = docs.select("lang", "text").mapInArrow(tidy(_named(filters[-1])), "lang string, words int, phrase string, n bigint")
     return named.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 

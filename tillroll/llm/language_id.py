@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import text_batches
 from tillroll.llm.columns import reads
+from tillroll.llm.workers import tidy
 from tillroll.session import ship_package
 
 BUCKETS = 1 << 15
@@ -135,7 +136,7 @@ def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Model |
                 yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), buckets, counts], names=["doc_id", "lang", "buckets", "counts"])
 
     sample = known.where(drawn).select(F.col("doc_id").cast("long"), "lang", "text")
-    rows = sample.mapInArrow(run, "doc_id bigint, lang string, buckets array<int>, counts array<int>").toArrow()
+    rows = sample.mapInArrow(tidy(run), "doc_id bigint, lang string, buckets array<int>, counts array<int>").toArrow()
     rows = rows.sort_by([("doc_id", "ascending"), ("lang", "ascending")])
     languages = sorted(set(rows["lang"].to_pylist()))
     examples = [
@@ -172,7 +173,7 @@ def predict(docs: DataFrame, model: Model | None) -> DataFrame:
                 columns = [rows.column(rows.schema.get_field_index(n)) for n in names]
                 yield pa.RecordBatch.from_arrays([*columns, pa.array(languages, pa.string()), pa.array(scores, pa.float64()), pa.array(rejected, pa.bool_())], names=schema.names)
 
-    return read.mapInArrow(run, schema)
+    return read.mapInArrow(tidy(run), schema)
 
 
 def held_out(doc_id: Column) -> Column:

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from tillroll.llm import text_batches
 from tillroll.llm.columns import reads
+from tillroll.llm.workers import tidy
 from tillroll.session import saved, ship_package
 
 PASSAGE_WORDS = 35
@@ -108,7 +109,7 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     ``docs`` has the key column and text. Equal texts with equal ids share a key. Texts are joined here
     with all their columns, so that the caller can join them again without another shuffle.
     """
-    runs = docs.select(_KEY, "text").mapInArrow(_runs, _RUNS)
+    runs = docs.select(_KEY, "text").mapInArrow(tidy(_runs), _RUNS)
     anchors = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), (F.min("span") != F.max("span")).alias("open"))
     anchors = saved(anchors.where("n > 1").drop("n"), "anchors")  # read anew, so that a hot anchor's join can be split
     shared = saved(runs.join(anchors, "anchor"), "shared-anchors")
@@ -121,7 +122,7 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.struct("one.start", "one.windows")).alias("runs"))
     )
     extended = docs.join(open_ends, docs[_KEY] == open_ends["document"]).drop("document")
-    extended = extended.mapInArrow(_windows, "passage bigint, document bigint, start int")
+    extended = extended.mapInArrow(tidy(_windows), "passage bigint, document bigint, start int")
     found = extended.groupBy("passage").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("passage")
     matched = extended.join(found, "passage").select("document", "start", F.lit(1).alias("windows"))
     equal = shared.join(kinds.where("n > 1").select("anchor", "span"), ["anchor", "span"])
@@ -169,7 +170,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
                 names=[*names, "n_words", "n_removed", "kept"],
             )
 
-    return joined.mapInArrow(run, T.StructType([*docs.schema.fields, *added]))
+    return joined.mapInArrow(tidy(run), T.StructType([*docs.schema.fields, *added]))
 
 
 def kept_digests(docs: DataFrame) -> DataFrame:

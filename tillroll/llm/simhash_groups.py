@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.columns import reads
+from tillroll.llm.workers import tidy
 from tillroll.operators.graph import connected_components
 from tillroll.session import saved, ship_package
 
@@ -65,7 +66,7 @@ def fingerprints(docs: DataFrame) -> DataFrame:
             bits = [fingerprint(t.as_py()) for t in texts]
             yield pa.RecordBatch.from_arrays([*others, pa.array(bits, pa.int64())], names=names)
 
-    return docs.mapInArrow(run, docs.drop("text").withColumn("bits", F.lit(0).cast("long")).schema)
+    return docs.mapInArrow(tidy(run), docs.drop("text").withColumn("bits", F.lit(0).cast("long")).schema)
 
 
 def _signed(mask: int) -> int:
@@ -140,7 +141,7 @@ def fingerprint_links(bits: DataFrame) -> DataFrame:
     )
     members = cells.join(crowded, "cell").select("cell", F.explode(pairs).alias("pair"), "bits")
     members = members.select("cell", "pair.a", "pair.b", "bits").repartition("cell", "a", "b")
-    return members.sortWithinPartitions("cell", "a", "b").mapInArrow(_links, "src bigint, dst bigint")
+    return members.sortWithinPartitions("cell", "a", "b").mapInArrow(tidy(_links), "src bigint, dst bigint")
 
 
 def _components(marked: DataFrame) -> DataFrame:
