@@ -41,7 +41,8 @@ def token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
     that they decode to.
     """
     ranks = corpus_jobs.default_ranks()
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
+    # Encoding is done before decoding starts, so that only one of them needs Python workers at a time.
+    decoded = byte_bpe.decode(saved(byte_bpe.encode(docs, ranks), "token-ids"), ranks)
     return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
