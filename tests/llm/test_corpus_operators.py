@@ -186,8 +186,24 @@ def test_near_fingerprints_always_share_a_cell(spark):
             b ^= 1 << bit
         pairs.append(tuple(x - (1 << 64) if x >> 63 else x for x in (a, b)))
     both = spark.createDataFrame(pairs, "a bigint, b bigint")
-    cells = F.arrays_overlap(simhash_groups.grid_cells(F.col("a")), simhash_groups.grid_cells(F.col("b")))
-    assert both.where(~cells).count() == 0
+    for blocks in simhash_groups.BLOCKS:
+        cells = F.arrays_overlap(simhash_groups.grid_cells(F.col("a"), blocks), simhash_groups.grid_cells(F.col("b"), blocks))
+        assert both.where(~cells).count() == 0
+
+
+def test_the_grid_gets_finer_with_more_fingerprints():
+    blocks = [simhash_groups.blocks_for(10**n) for n in range(12)]
+    assert blocks == sorted(blocks) and blocks[0] == 6 and blocks[-1] > 7
+
+
+def test_manhattan_distance_of_segment_counts():
+    rng = random.Random(4)
+    values = [rng.getrandbits(64) for _ in range(50)]
+    coded = [int(c) for c in simhash_groups.segment_counts(np.array(values, np.uint64))]
+    counts = [[(v >> i & 3).bit_count() for i in range(0, 64, 2)] for v in values]
+    for a, x, v in zip(coded, counts, values):
+        for b, y, w in zip(coded, counts, values):
+            assert (a ^ b).bit_count() == sum(abs(i - j) for i, j in zip(x, y)) <= (v ^ w).bit_count()
 
 
 def test_licences_are_found_and_named(spark):
@@ -201,6 +217,47 @@ def test_licences_are_found_and_named(spark):
     assert tuple(found[1])[1:5] == (5, 2, 0, 3) and found[4].n_words == 0 and found[5].first_word == 5007
 
 
+def licence_labels(spark, texts):
+    found = license_scan.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    return [r.labels for r in sorted(found, key=lambda r: r.doc_id)]
+
+
+def test_licences_with_common_wording_are_told_apart(spark):
+    gnu = """
+     * This {} is free software; you can redistribute it and/or
+     * modify it under the terms of the GNU {}General Public
+     * License as published by the Free Software Foundation; either
+     * version {} of the License, or (at your option) any later version."""
+    kinds = [("program", "", "2"), ("program", "", "3"), ("library", "Lesser ", "2.1"), ("library", "Lesser ", "3"), ("program", "Affero ", "3")]
+    bsd = license_scan.BSD_CONDITIONS.replace("1. ", "* ").replace("2. ", "* ")
+    texts = [gnu.format(*kind) for kind in kinds] + [
+        bsd + "\n\nTHIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS",
+        bsd + "\n* Neither the name of Some Made-up Institute of Examples nor the names of its contributors may be used to endorse "
+        "or promote products derived from this software\n\nTHIS SOFTWARE IS PROVIDED BY",
+        gnu.format(*kinds[0]) + gnu.format(*kinds[3]),
+        "as published by the Free Software Foundation, version 3 of the License",
+    ]
+    assert licence_labels(spark, texts) == [
+        "gpl,gpl-2.0", "gpl,gpl-3.0", "gpl,lgpl-2.1", "gpl,lgpl-3.0", "agpl-3.0,gpl", "bsd,bsd-2-clause", "bsd,bsd-3-clause",
+        "gpl,gpl-2.0,lgpl-3.0", "",
+    ]
+
+
+def test_notices_equal_a_plain_search_for_their_phrases():
+    """Made-up texts of licence words: the index must find each notice of one phrase wherever the phrase stands."""
+    rng = random.Random(6)
+    single = [(n.label, license_scan.words_of(n.phrases[0])) for n in license_scan.NOTICES if len(n.phrases) == 1]
+    common = sorted(license_scan.VOCABULARY)
+    for _ in range(300):
+        words = [w for _ in range(rng.randint(1, 12)) for w in (rng.choice(single)[1][: rng.randint(1, 12)] if rng.random() < 0.5 else [rng.choice(common)])]
+        weights = {w: rng.random() for w in common}
+        found = license_scan.notices(words, license_scan._licence_places(words), weights)
+        joined = b" " + b" ".join(words) + b" "
+        labels = {label for label, phrase in single if b" " + b" ".join(phrase) + b" " in joined}
+        assert labels <= set(found) and all(0 < share <= 1 for share in found.values())
+        assert set(found) - labels <= {n.label for n in license_scan.NOTICES if len(n.phrases) > 1}
+
+
 def test_a_document_with_every_notice_gets_every_label(spark):
     every = "\n\n".join(n.text for n in license_scan.NOTICES)
     # Made-up documents in which the words of the short notices are common, so that all others are rarer.

@@ -2,11 +2,12 @@
 
 Fingerprints are compared through an embedding: each is cut into 32 segments of two bits, and a
 segment is described by how many of its bits are set. The Manhattan distance between two such vectors
-of counts is never more than the number of differing bits, so it never rules
-out a pair that belongs together. The range join runs on a grid: the segments form six blocks, and vectors within a distance of
-three agree exactly in at least three blocks, whichever these are. A cell of the grid is therefore the
-counts in three of the six blocks, and each fingerprint lies in twenty cells. Fingerprints that share a
-cell are narrowed down by their total bit counts and then compared exactly.
+of counts is never more than the number of differing bits, so it never rules out a pair that belongs
+together. The range join runs on a grid: the segments form blocks, and vectors within a distance of
+three agree exactly in all blocks but three, whichever these are. A cell of the grid is therefore the
+counts in all blocks but three. Fingerprints that share a cell are narrowed down by their Manhattan
+distance and then compared exactly. More blocks make finer cells, but more of them for each fingerprint; their
+number grows with the number of fingerprints.
 
 Copies never meet in pairs: equal texts have equal fingerprints, which are one node, and a cell gives
 only the links that hold its near fingerprints together.
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +34,9 @@ from tillroll.session import saved, ship_package
 MAX_BITS = 3
 SHINGLE_WORDS = 3
 SEED = 42
-# First bit of each of the six blocks, and the end of the last; blocks hold whole two-bit segments.
-BLOCK_BITS = (0, 10, 20, 30, 40, 52, 64)
+SEGMENTS = 32
+# Blocks that the segments may form, and how many comparisons cost as much as one more row in the join.
+BLOCKS, ROW_COST = range(6, 13), 50
 # Fingerprints of one cell that one task compares; larger cells are compared block by block.
 CELL_BLOCK = 20_000
 
@@ -73,32 +76,56 @@ def _signed(mask: int) -> int:
     return mask - (1 << 64) if mask >> 63 else mask
 
 
-def grid_cells(bits: Column) -> Column:
-    """The cells of the grid that a fingerprint lies in, one for each choice of three blocks."""
+def blocks_for(n: int) -> int:
+    """The number of blocks that makes the join of ``n`` fingerprints cheapest.
+
+    Two evenly spread fingerprints agree in the count of a segment three times out of eight.
+    """
+
+    def cost(blocks: int) -> float:
+        shared = n * (3 / 8) ** (SEGMENTS * (blocks - MAX_BITS) / blocks)
+        return comb(blocks, MAX_BITS) * (ROW_COST + shared)
+
+    return min(BLOCKS, key=cost)
+
+
+def grid_cells(bits: Column, n_blocks: int = BLOCKS[0]) -> Column:
+    """The cells of the grid that a fingerprint lies in, one for each choice of all blocks but MAX_BITS."""
     odd = F.lit(0x5555555555555555)
     low, high = bits.bitwiseAND(odd), F.shiftrightunsigned(bits, 1).bitwiseAND(odd)
     counts = F.shiftleft(low.bitwiseAND(high), 1).bitwiseOR(low.bitwiseXOR(high))
-    blocks = [(1 << end) - (1 << start) for start, end in zip(BLOCK_BITS, BLOCK_BITS[1:])]
-    chosen = combinations(blocks, len(blocks) - MAX_BITS)
-    return F.array(*(F.xxhash64(F.lit(i), counts.bitwiseAND(F.lit(_signed(sum(c))))) for i, c in enumerate(chosen)))
+    edges = [2 * (SEGMENTS * i // n_blocks) for i in range(n_blocks + 1)]
+    blocks = [(1 << end) - (1 << start) for start, end in zip(edges, edges[1:])]
+    masks = F.array(*(F.lit(_signed(sum(chosen))) for chosen in combinations(blocks, n_blocks - MAX_BITS)))
+    return F.transform(masks, lambda mask: F.xxhash64(mask, counts.bitwiseAND(mask)))
+
+
+def segment_counts(bits: np.ndarray) -> np.ndarray:
+    """The number of bits set in each segment, written as that many ones at the segment's low end.
+
+    The Manhattan distance between two vectors of counts is then the number of bits in which these differ.
+    """
+    odd = np.uint64(0x5555555555555555)
+    low, high = bits & odd, (bits >> np.uint64(1)) & odd
+    return low | high | ((low & high) << np.uint64(1))
 
 
 def near_links(values: np.ndarray) -> list[tuple[int, int]]:
     """Pairs within MAX_BITS that connect all fingerprints that such pairs connect, and no more."""
     links = []
     values = np.unique(values)
-    totals = np.bitwise_count(values).astype(np.int16)
+    counts = segment_counts(values)
     while len(values) > 1:
-        frontier = [(values[0], totals[0])]
-        values, totals = values[1:], totals[1:]
+        frontier = [(values[0], counts[0])]
+        values, counts = values[1:], counts[1:]
         while frontier and len(values):
-            value, total = frontier.pop()
-            near = np.flatnonzero(np.abs(totals - total) <= MAX_BITS)
+            value, count = frontier.pop()
+            near = np.flatnonzero(np.bitwise_count(counts ^ count) <= MAX_BITS)
             near = near[np.bitwise_count(values[near] ^ value) <= MAX_BITS]
             if len(near):
                 links += [(int(value), int(other)) for other in values[near]]
-                frontier += zip(values[near], totals[near])
-                values, totals = np.delete(values, near), np.delete(totals, near)
+                frontier += zip(values[near], counts[near])
+                values, counts = np.delete(values, near), np.delete(counts, near)
     return links
 
 
@@ -129,9 +156,12 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield packed(near_links(np.concatenate(held)))
 
 
-def fingerprint_links(bits: DataFrame) -> DataFrame:
-    """(src, dst): links that connect all fingerprints within MAX_BITS of each other, directly or not."""
-    cells = bits.select("bits", F.explode(grid_cells(F.col("bits"))).alias("cell"))
+def fingerprint_links(bits: DataFrame, n: int) -> DataFrame:
+    """(src, dst): links that connect all fingerprints within MAX_BITS of each other, directly or not.
+
+    ``n`` is about how many fingerprints there are; it sets how fine the grid is, not what is found.
+    """
+    cells = bits.select("bits", F.explode(grid_cells(F.col("bits"), blocks_for(n))).alias("cell"))
     crowded = saved(cells.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "crowded-cells")
     blocks = F.ceil(F.col("n") / CELL_BLOCK).cast("int")
     own = F.pmod(F.xxhash64("bits"), blocks).cast("int")
@@ -147,7 +177,7 @@ def fingerprint_links(bits: DataFrame) -> DataFrame:
 def _components(marked: DataFrame) -> DataFrame:
     """(bits, first, component): the group of each fingerprint, and the least doc_id that has the fingerprint."""
     distinct = marked.groupBy("bits").agg(F.min("doc_id").alias("first"))
-    links = saved(fingerprint_links(distinct.select("bits")), "fingerprint-links")
+    links = saved(fingerprint_links(distinct.select("bits"), marked.count()), "fingerprint-links")
     linked = links.select(F.col("src").alias("id")).union(links.select("dst"))
     groups = connected_components(linked, links)
     return distinct.join(groups, distinct["bits"] == groups["id"], "left").select(
