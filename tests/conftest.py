@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 LANDED_TABLES = (
     "sale_txn", "source_files", "product_catalog", "seller_directory", "region_managers",
-    "sheet_cells", "txn_amendments",
+    "sheet_cells", "txn_amendments", "lineitem", "orders", "customer", "supplier",
 )
 
 

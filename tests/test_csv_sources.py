@@ -160,3 +160,19 @@ def test_sources_that_are_not_csv_are_refused_by_name(spark, names):
         read_csv_files(spark, files(dict.fromkeys(names, "a,b\n1,2\n")), name="orders")
     with pytest.raises(ValueError, match="source orders"):
         read_csv_files(spark, "/nowhere/at/all.csv", name="orders")
+
+
+@pytest.mark.parametrize("encoding,separator,line_end", [
+    ("utf-8", ",", "\n"), ("utf-8-sig", ";", "\r\n"), ("utf-16", "\t", "\r\n"), ("utf-8", "|", "\r\n"),
+])
+def test_files_of_any_spreadsheet_program_keep_their_texts(spark, encoding, separator, line_end):
+    folder = Path(tempfile.mkdtemp(prefix="spreadsheets-"))
+    # Made-up cells that look like other formats' separators, quotes and line ends.
+    rows = [("K1", 'a;b,c\td|"e"'), ("K2", "one\r\ntwo\nthree"), ("K3", "Ünïcode 猫 \U0001f408")]
+    with open(folder / "x.csv", "w", encoding=encoding, newline="") as out:
+        writer = csv.writer(out, delimiter=separator, lineterminator=line_end)
+        writer.writerows([("sku", "name"), *rows])
+    (folder / "y.csv").write_text("name,sku\nplain,K4\n", encoding="utf-8")
+    records = csv_records(spark, str(folder), multi_line=True)
+    assert sorted(map(tuple, loaded(records).select("sku", "name").collect())) == [*rows, ("K4", "plain")]
+    assert set_apart(records).collect() == []

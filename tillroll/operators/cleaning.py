@@ -112,6 +112,13 @@ def clean_table(
     return distinct_filled(df)
 
 
+def clean_typed_table(df: DataFrame) -> DataFrame:
+    """The full cleaning of a source that has its types already: NaN counts as null too."""
+    floating = {f.name for f in df.schema.fields if isinstance(f.dataType, (T.FloatType, T.DoubleType))}
+    numbers = df.select(*[F.nanvl(quoted(c), F.lit(None)).alias(c) if c in floating else quoted(c) for c in df.columns])
+    return clean_table(numbers)
+
+
 def inferred_types(df: DataFrame, day_format: str = DAY_FORMAT, typed: Collection[str] | None = None) -> dict[str, str]:
     """The narrowest type that holds every value of each text column, from one pass over all rows.
 

@@ -13,7 +13,7 @@ null key match a null key. Two physical strategies:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -80,6 +80,40 @@ def discover_keys(
     return steps
 
 
+def folded_name(name: str) -> str:
+    """A column name reduced to its letters and digits, ignoring case."""
+    return "".join(c for c in name.casefold() if c.isalnum()) or name
+
+
+def chain_from(sources: Mapping[str, Sequence[str]], primary: str) -> tuple[list[str], list[tuple[str, str]]]:
+    """The order in which to join sources, given as name and columns, and the key of each join.
+
+    Each source is joined to ``primary`` and the ones before it on the only column that it shares with them. Columns are
+    the same if their names fold to the same text. Neither the order of the sources nor spelling changes the result.
+    """
+    if primary not in sources:
+        raise ValueError(f"there is no source {primary!r}")
+    columns = {name: {folded_name(c): c for c in names} for name, names in sources.items()}
+    for name, names in sources.items():
+        if len(columns[name]) < len(names):
+            raise ValueError(f"columns of {name} differ only in case, spaces or punctuation: {list(names)}")
+    joined, order, keys = columns.pop(primary), [primary], []
+    while columns:
+        shared = {name: sorted(joined.keys() & found.keys()) for name, found in columns.items()}
+        unclear = {name: both for name, both in shared.items() if len(both) > 1}
+        if unclear:
+            raise ValueError(f"sources that could be joined on several columns: {unclear}")
+        ready = [name for name, both in shared.items() if both]
+        if not ready:
+            raise ValueError(f"sources that share no column with the others: {sorted(columns)}")
+        name = min(ready, key=lambda n: (sorted(columns[n]), n))
+        found, key = columns.pop(name), shared[name][0]
+        order.append(name)
+        keys.append((joined[key], found[key]))
+        joined = found | joined  # of a key, the name used first stays
+    return order, keys
+
+
 def suffixed_names(
     left: Sequence[str], right: Sequence[str], left_key: str, right_key: str,
     suffixes: tuple[str, str] = ("_x", "_y"),

@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.ordering import number_rows
-from tillroll.plans.cleaned import cleaned_sales
+from tillroll.plans.cleaned import cleaned_products, cleaned_sales
 from tillroll.plans.report_job import MONTHLY, file_sources, read_report, run_report_job
 from tillroll.plans.reports import Roles
 from tillroll.sources.files import csv_records, loaded, set_apart
 from tillroll.sources.versions import Versions, files_fingerprint
 
 
+def _ingest(spark: SparkSession, paths: str | Sequence[str], root: str, name: str, clean: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    tables = Versions(spark, root)
+    mark = files_fingerprint(spark, *([paths] if isinstance(paths, str) else paths))
+    records = csv_records(spark, paths, multi_line=True, name=name)
+    tables.publish_table("broken_records", mark, set_apart(records))
+    return tables.publish_table(name, mark, clean(loaded(records)))
+
+
 def ingest_sales_files(spark: SparkSession, paths: str | Sequence[str], root: str) -> DataFrame:
     """Load sales files into the table ``sales`` under ``root``: cleaned, typed and one row per distinct sale.
 
@@ -22,11 +30,12 @@ def ingest_sales_files(spark: SparkSession, paths: str | Sequence[str], root: st
     the rest. One with too many is not loaded; its file and raw text go to the table ``broken_records``.
     Loading the same files again changes nothing.
     """
-    tables = Versions(spark, root)
-    mark = files_fingerprint(spark, *([paths] if isinstance(paths, str) else paths))
-    records = csv_records(spark, paths, multi_line=True, name="sales")
-    tables.publish_table("broken_records", mark, set_apart(records))
-    return tables.publish_table("sales", mark, cleaned_sales(loaded(records)))
+    return _ingest(spark, paths, root, "sales", cleaned_sales)
+
+
+def ingest_catalog_files(spark: SparkSession, paths: str | Sequence[str], root: str) -> DataFrame:
+    """Load catalog files of any spreadsheet program into the table ``products`` under ``root``, as sales are loaded."""
+    return _ingest(spark, paths, root, "products", cleaned_products)
 
 
 def monthly_report_of_folders(

@@ -1,6 +1,7 @@
 """Reading CSV files as users keep them: one file, several, a folder or a glob for each source.
 
 Every file is read by its own header, so files of one source may have their columns in any order or lack some.
+Its encoding, separator and line ends are told from its first line as well, so files of several programs can be mixed.
 Cells stay text here. :func:`tillroll.operators.cleaning.clean_untyped_table` types them once they are
 trimmed and null tokens are gone, since padding would otherwise hide a number.
 
@@ -10,9 +11,12 @@ overlong one is set apart with its file and raw text.
 
 from __future__ import annotations
 
+import codecs
 import csv
+import re
 from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
@@ -27,12 +31,39 @@ FILE, OVERLONG = "_file", "_overlong"
 _RAW = "_raw"
 
 
-def file_headers(spark: SparkSession, paths: Sequence[str]) -> dict[str, str]:
-    """The first line of each file that has one."""
-    lines = spark.read.text(list(paths)).select("value", "_metadata.file_path", "_metadata.file_block_start")
+# How a file starts that isn't plain UTF-8.
+BYTE_ORDER_MARKS = {codecs.BOM_UTF8: "UTF-8", codecs.BOM_UTF16_LE: "UTF-16LE", codecs.BOM_UTF16_BE: "UTF-16BE"}
+SEPARATORS = ",;\t|"
+
+
+@dataclass(frozen=True, order=True)
+class FileFormat:
+    """The header of a CSV file and how the file is written."""
+
+    header: str
+    separator: str = ","
+    encoding: str = "UTF-8"
+    line_end: str = "\n"
+
+
+def file_format(start: bytes) -> FileFormat:
+    """The format of a file that starts with these bytes, up to its first line feed.
+
+    The separator is the one that the header holds most often outside quotes. A file without a byte order mark is UTF-8.
+    """
+    mark, encoding = next(((m, e) for m, e in BYTE_ORDER_MARKS.items() if start.startswith(m)), (b"", "UTF-8"))
+    header, carriage_return, rest = start[len(mark) :].decode(encoding, errors="ignore").partition("\r")
+    line_end = "\n" if not carriage_return else "\r" if rest else "\r\n"
+    bare = re.sub('"[^"]*"', "", header)
+    return FileFormat(header, max(SEPARATORS, key=bare.count), encoding, line_end)
+
+
+def file_formats(spark: SparkSession, paths: Sequence[str]) -> dict[str, FileFormat]:
+    """The format of each file that has a first line."""
+    lines = spark.read.text(list(paths), lineSep="\n").select("value", "_metadata.file_path", "_metadata.file_block_start")
     first = lines.where("file_block_start = 0").withColumn("at", F.monotonically_increasing_id())
-    found = first.groupBy("file_path").agg(F.min_by("value", "at").alias("header")).collect()
-    return {unquote(r["file_path"]): r["header"].lstrip("﻿").rstrip("\r") for r in found}
+    found = first.groupBy("file_path").agg(F.min_by("value", "at").cast("binary").alias("start")).collect()
+    return {unquote(r["file_path"]): file_format(bytes(r["start"])) for r in found}
 
 
 def csv_records(spark: SparkSession, paths: str | Sequence[str], multi_line: bool = False, name: str | None = None) -> DataFrame:
@@ -44,36 +75,39 @@ def csv_records(spark: SparkSession, paths: str | Sequence[str], multi_line: boo
     paths = [paths] if isinstance(paths, str) else list(paths)
     name = name or ", ".join(paths)
     try:
-        headers = file_headers(spark, paths)
+        formats = file_formats(spark, paths)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         raise ValueError(f"source {name} doesn't exist: {paths}") from error
-    others = sorted(f for f in headers if not f.lower().endswith(EXTENSIONS))
+    others = sorted(f for f in formats if not f.lower().endswith(EXTENSIONS))
     if others:
         raise ValueError(f"source {name} has files that are not CSV: {others[:5]}")
-    if not headers:
+    if not formats:
         raise ValueError(f"source {name} has no file with a header: {paths}")
     files = defaultdict(list)
-    for file, header in headers.items():
-        files[header].append(file)
-    parts = [_same_header(spark, files[header], header, multi_line) for header in sorted(files)]
+    for file, how in formats.items():
+        files[how].append(file)
+    parts = [_same_format(spark, files[how], how, multi_line) for how in sorted(files)]
     table = parts[0]
     for part in parts[1:]:
         table = table.unionByName(part, allowMissingColumns=True)
     return table
 
 
-def _same_header(spark: SparkSession, files: list[str], header: str, multi_line: bool) -> DataFrame:
-    names = next(csv.reader([header]))
+def _same_format(spark: SparkSession, files: list[str], how: FileFormat, multi_line: bool) -> DataFrame:
+    names = next(csv.reader([how.header], delimiter=how.separator))
     fields = [f"c{i}" for i in range(len(names))]
     read = spark.read.schema(", ".join(f"{c} string" for c in [*fields, _RAW]))
-    options = {"header": True, "quote": '"', "escape": '"', "multiLine": multi_line, "columnNameOfCorruptRecord": _RAW}
+    options = {"header": True, "quote": '"', "escape": '"', "sep": how.separator, "encoding": how.encoding, "columnNameOfCorruptRecord": _RAW}
+    if multi_line or how.encoding != "UTF-8":  # Spark splits files only at single bytes
+        options |= {"multiLine": True, "lineSep": how.line_end}  # a given line end leaves those inside cells alone
     rows = read.csv(files, **options)
-    # Spark keeps the raw text of every record with another number of fields. Quoted fields, which may hold commas,
+    # Spark keeps the raw text of every record with another number of fields. Quoted fields, which may hold separators,
     # are taken out before fields are counted.
-    unquoted = F.regexp_replace(_RAW, r'(^|,)(?:"[^"]*+")++', "$1")
-    overlong = F.when(F.size(F.split(unquoted, ",", -1)) > len(names), F.col(_RAW))
+    separator = f"[{how.separator}]"
+    unquoted = F.regexp_replace(_RAW, f'(^|{separator})(?:"[^"]*+")++', "$1")
+    overlong = F.when(F.size(F.split(unquoted, separator, -1)) > len(names), F.col(_RAW))
     marked = rows.select(*fields, F.col("_metadata.file_path").alias(FILE), overlong.alias(OVERLONG))
     return trim_headers(marked.toDF(*names, FILE, OVERLONG))
 
