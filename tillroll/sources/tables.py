@@ -27,14 +27,13 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
     """One landed table, read lazily.
 
-    With ``spread``, a scan that yields fewer partitions than the cluster has cores (a large table
-    landed as one unsplittable file) is redistributed round-robin so the per-row cleaning runs on
-    every core. A scan of many files already has enough partitions and is left alone, so this never
-    adds a shuffle at cluster scale.
+    With ``spread``, a scan that would leave most of the cluster's cores idle (a large table landed as
+    one unsplittable file) is redistributed round-robin so the per-row cleaning runs on every core.
+    Any other scan is left alone, since a shuffle of the whole table costs more than a few idle cores.
     """
     df = spark.read.parquet(table_path(tables_dir, name))
     if spread:
         cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
+        if df.rdd.getNumPartitions() <= cores // 4:
             df = df.repartition(cores)
     return df
