@@ -176,3 +176,16 @@ def test_files_of_any_spreadsheet_program_keep_their_texts(spark, encoding, sepa
     records = csv_records(spark, str(folder), multi_line=True)
     assert sorted(map(tuple, loaded(records).select("sku", "name").collect())) == [*rows, ("K4", "plain")]
     assert set_apart(records).collect() == []
+
+
+def test_a_large_file_is_split_unless_cells_hold_line_breaks(spark):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        lines = [f'{i},"a ""b"", {i}"' for i in range(2000)]
+        plain = csv_records(spark, files({"x.csv": "\r\n".join(["id,name", *lines])}), multi_line=True)
+        assert plain.rdd.getNumPartitions() > 4
+        assert {(r.id, r.name) for r in loaded(plain).collect()} == {(str(i), f'a "b", {i}') for i in range(2000)}
+        broken = csv_records(spark, files({"x.csv": "\n".join(["id,name", *lines, '2000,"one\ntwo"'])}), multi_line=True)
+        assert broken.count() == 2001 and loaded(broken).where("id = 2000").first().name == "one\ntwo"
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")

@@ -16,7 +16,7 @@ import csv
 import re
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
@@ -44,6 +44,7 @@ class FileFormat:
     separator: str = ","
     encoding: str = "UTF-8"
     line_end: str = "\n"
+    spans_lines: bool = True  # whether a record may go on after a line end
 
 
 def file_format(start: bytes) -> FileFormat:
@@ -59,18 +60,25 @@ def file_format(start: bytes) -> FileFormat:
 
 
 def file_formats(spark: SparkSession, paths: Sequence[str]) -> dict[str, FileFormat]:
-    """The format of each file that has a first line."""
+    """The format of each file that has a first line.
+
+    A line with an odd number of quotes opens or closes a cell that goes on in another line. In a UTF-8 file without any,
+    each line is a record.
+    """
     lines = spark.read.text(list(paths), lineSep="\n").select("value", "_metadata.file_path", "_metadata.file_block_start")
-    first = lines.where("file_block_start = 0").withColumn("at", F.monotonically_increasing_id())
-    found = first.groupBy("file_path").agg(F.min_by("value", "at").cast("binary").alias("start")).collect()
-    return {unquote(r["file_path"]): file_format(bytes(r["start"])) for r in found}
+    lines = lines.withColumn("at", F.monotonically_increasing_id())
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"'), F.lit("")))
+    start = F.when(F.col("file_block_start") == 0, F.struct("at", F.col("value").cast("binary").alias("start")))
+    found = lines.groupBy("file_path").agg(F.min(start)["start"].alias("start"), F.max(quotes % 2 == 1).alias("odd")).collect()
+    formats = {unquote(r["file_path"]): (file_format(bytes(r["start"])), r["odd"]) for r in found if r["start"] is not None}
+    return {f: replace(how, spans_lines=odd or how.encoding != "UTF-8" or how.line_end == "\r") for f, (how, odd) in formats.items()}
 
 
 def csv_records(spark: SparkSession, paths: str | Sequence[str], multi_line: bool = False, name: str | None = None) -> DataFrame:
     """All records of CSV files as text columns, with FILE and, for overlong records alone, OVERLONG.
 
-    ``multi_line`` allows line breaks inside quoted cells; Spark then reads each file in one task. ``name`` is
-    what errors call the source. A missing or empty source and files other than CSV are errors.
+    ``multi_line`` allows line breaks inside quoted cells; Spark then reads each file that has any in one task, and
+    still splits the others. ``name`` is what errors call the source. A missing or empty source and files other than CSV are errors.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     name = name or ", ".join(paths)
@@ -88,7 +96,8 @@ def csv_records(spark: SparkSession, paths: str | Sequence[str], multi_line: boo
     files = defaultdict(list)
     for file, how in formats.items():
         files[how].append(file)
-    parts = [_same_format(spark, files[how], how, multi_line) for how in sorted(files)]
+    # Files of one format are read as they were named, so that a folder of very many is listed once and not file by file.
+    parts = [_same_format(spark, files[how] if len(files) > 1 else paths, how, multi_line) for how in sorted(files)]
     table = parts[0]
     for part in parts[1:]:
         table = table.unionByName(part, allowMissingColumns=True)
@@ -100,8 +109,10 @@ def _same_format(spark: SparkSession, files: list[str], how: FileFormat, multi_l
     fields = [f"c{i}" for i in range(len(names))]
     read = spark.read.schema(", ".join(f"{c} string" for c in [*fields, _RAW]))
     options = {"header": True, "quote": '"', "escape": '"', "sep": how.separator, "encoding": how.encoding, "columnNameOfCorruptRecord": _RAW}
-    if multi_line or how.encoding != "UTF-8":  # Spark splits files only at single bytes
+    if how.encoding != "UTF-8" or multi_line and how.spans_lines:  # Spark splits files only at single bytes
         options |= {"multiLine": True, "lineSep": how.line_end}  # a given line end leaves those inside cells alone
+    elif multi_line:
+        options |= {"lineSep": how.line_end}
     rows = read.csv(files, **options)
     # Spark keeps the raw text of every record with another number of fields. Quoted fields, which may hold separators,
     # are taken out before fields are counted.
