@@ -32,10 +32,10 @@ from pyspark.sql import functions as F
 from tillroll.functions.text import exact_sum, revenue
 from tillroll.operators.joins import lookup_join
 from tillroll.plans.catalog import canonical_labels
-from tillroll.plans.cleaned import cleaned_products, load_clean_sales
-from tillroll.plans.enrichment import load_enriched
+from tillroll.plans.cleaned import cleaned_products, load_clean_sales, load_clean_sources
+from tillroll.plans.enrichment import enriched_sales, load_enriched
 from tillroll.plans.sales_analytics import product_medians
-from tillroll.session import fresh_folder, ship_package
+from tillroll.session import fresh_folder, saved, ship_package
 from tillroll.sources.tables import PRODUCTS, read_table
 
 # Stands for prices at or below zero, which have no logarithm.
@@ -81,9 +81,9 @@ def category_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
         NaiveBayes(featuresCol="features", labelCol="label", smoothing=0.5),
     ])
     model = pipeline.fit(name_text(indexer.transform(training)))
-    saved = fresh_folder(spark, "category-classifier")
-    indexer.write().overwrite().save(f"{saved}/labels")
-    model.write().overwrite().save(f"{saved}/model")
+    folder = fresh_folder(spark, "category-classifier")
+    indexer.write().overwrite().save(f"{folder}/labels")
+    model.write().overwrite().save(f"{folder}/model")
     labels = indexer.labelsArray[0]
 
     named = products.where(F.col("product_id").isNotNull() & F.col("product_name").isNotNull())
@@ -138,12 +138,18 @@ def monthly_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def seller_segments(spark: SparkSession, tables_dir: str, k: int = SEGMENTS) -> DataFrame:
     """Sellers clustered by size, activity and category mix."""
-    rows = load_enriched(spark, tables_dir).where(F.col("seller_id").isNotNull())
-    rev = revenue("line_total", "price", "quantity")
+    (name, sales), *lookups = load_clean_sources(spark, tables_dir)
+    # Summed before joining: sales and products without an id all match each other.
+    days = sales.groupBy("product_id", "sale_date").agg(
+        exact_sum(revenue("line_total", "price", "quantity")).alias("_revenue"), F.count(F.lit(1)).alias("_rows")
+    )
+    joined = enriched_sales([(name, days), *lookups]).where(F.col("seller_id").isNotNull())
+    rows = saved(
+        joined.groupBy("seller_id", "category", "sale_date").agg(exact_sum("_revenue").alias("revenue"), F.sum("_rows").alias("rows")),
+        "seller-days",
+    )
     totals = rows.groupBy("seller_id").agg(
-        exact_sum(rev).alias("revenue"),
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("sale_date").alias("active_days"),
+        exact_sum("revenue").alias("revenue"), F.sum("rows").alias("rows"), F.count_distinct("sale_date").alias("active_days")
     )
     categories = [
         r[0] for r in rows.where(F.col("category").isNotNull()).select("category").distinct()
@@ -152,7 +158,7 @@ def seller_segments(spark: SparkSession, tables_dir: str, k: int = SEGMENTS) ->
     mix = (
         rows.where(F.col("category").isNotNull())
         .groupBy("seller_id").pivot("category", categories)
-        .agg(exact_sum(rev))
+        .agg(exact_sum("revenue"))
     )
     mix = mix.toDF("seller_id", *[f"_m{i}" for i in range(len(categories))])
     features = totals.join(mix, "seller_id", "left").fillna(0.0)
@@ -160,11 +166,11 @@ def seller_segments(spark: SparkSession, tables_dir: str, k: int = SEGMENTS) ->
         F.when(F.col("revenue") != 0, F.col(f"_m{i}") / F.col("revenue")).otherwise(0.0).alias(f"_s{i}")
         for i in range(len(categories))
     ]
-    table = features.select(
+    table = saved(features.select(
         "seller_id", "revenue", "rows", "active_days",
         F.log1p(F.greatest(F.col("revenue"), F.lit(0.0))).alias("_lr"),
         F.log1p("rows").alias("_ln"), F.log1p("active_days").alias("_la"), *shares,
-    )
+    ), "seller-features")
     inputs = ["_lr", "_ln", "_la"] + [f"_s{i}" for i in range(len(categories))]
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=inputs, outputCol="_raw"),
