@@ -190,8 +190,8 @@ def price_anomaly_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     LEAST_PRICE; a sale without a price has an expected price but no score. Where a product has no usual
     price, the typical price of all sales stands in.
     """
-    sales = load_clean_sales(spark, tables_dir)
-    medians = product_medians(sales).where(F.col("median_price") > 0)
+    sales = saved(load_clean_sales(spark, tables_dir), "clean-sales")
+    medians = saved(product_medians(sales).where(F.col("median_price") > 0), "median-prices")
     typical = sales.where("price > 0").agg(F.avg(F.log("price"))).first()[0] or 0.0
     data = lookup_join(sales, medians, "product_id", match_nulls=False).select(
         "*",
