@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.text import exact_sum, revenue
 from tillroll.plans import sqltext
-from tillroll.plans.enrichment import ENRICHED_COLUMNS, load_enriched
+from tillroll.plans.cleaned import load_clean_sources
+from tillroll.plans.enrichment import ENRICHED_COLUMNS, enriched_sales, load_enriched
 from tillroll.session import saved
 
 # Months the regional revenue grid covers, inclusive.
@@ -271,15 +272,28 @@ def approx_price_quantiles_per_category(spark: SparkSession, tables_dir: str) ->
 def sample_sales_per_category(spark: SparkSession, tables_dir: str, per_category: int = 200, seed: int = 0) -> DataFrame:
     """A uniform sample of up to ``per_category`` enriched rows from each category.
 
-    Rows are ordered by a seeded hash of all their values (enriched rows are distinct), and the
-    first ones per category are kept. The row-number limit lets Spark keep only that many rows
-    per category in every map task before the shuffle, so a hot category stays small.
+    Rows are ordered by a seeded hash of all their values (enriched rows are distinct), and the first ones per category
+    are kept. How many rows a category has is counted before they are joined. It tells below which hash the wanted ones
+    lie, so that joined rows are dropped where they arise, and only a few per category are sorted or moved.
     """
-    rows = load_enriched(spark, tables_dir).where(F.col("category").isNotNull())
+    (name, sales), (products_name, products), *lookups = load_clean_sources(spark, tables_dir)
+    sales = saved(sales, "clean-sales")
+    by_product = sales.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
+    joined = enriched_sales([(name, by_product), (products_name, products), *lookups])
+    sizes = saved(joined.where("category IS NOT NULL").groupBy("category").agg(F.sum("_n").alias("_size")), "category-sizes")
     key = F.xxhash64(F.lit(seed), *[F.col(c) for c in ENRICHED_COLUMNS])
-    picked = rows.withColumn(
-        "_pick", F.row_number().over(Window.partitionBy("category").orderBy(key))
-    )
+    expected = 4 * per_category + 100
+    while True:
+        share = sizes.select("category", (F.lit(expected) / F.col("_size")).alias("_share"))
+        shared = products.join(F.broadcast(share), "category").select(*products.columns, "_share")
+        rows = enriched_sales([(name, sales), (products_name, shared), *lookups]).where("category IS NOT NULL")
+        low = saved(rows.where(key.cast("double") / 2.0**64 + 0.5 <= F.col("_share")).select(*ENRICHED_COLUMNS), "sample-candidates")
+        found = low.groupBy("category").agg(F.count(F.lit(1)).alias("_found"))
+        short = sizes.join(found, "category", "left").where(F.coalesce("_found", F.lit(0)) < F.least("_size", F.lit(per_category)))
+        if short.isEmpty():
+            break
+        expected *= 10  # hashes were very uneven
+    picked = low.withColumn("_pick", F.row_number().over(Window.partitionBy("category").orderBy(key)))
     return picked.where(F.col("_pick") <= per_category).select(*ENRICHED_COLUMNS)
 
 
