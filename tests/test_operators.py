@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from tillroll.operators.aggregates import pivot_cells
 from tillroll.operators.cleaning import clean_table
 from tillroll.operators.joins import discover_keys, enrich, lookup_join
 from tillroll.operators.ordering import number_rows, running_totals
+from tillroll.plans.cell_repairs import repaired_sales, unread_cells
+from tillroll.plans.cleaned import cleaned_sales
 
 
 def test_cell_cleaning_rules(spark):
@@ -166,3 +170,18 @@ def test_a_suffixed_key_is_taken_from_the_table_joined_last(spark):
     sellers = spark.createDataFrame([("old", "Ana"), ("new", "Bea")], "seller string, name string")
     steps = discover_keys([("f", fact.columns), ("p", products.columns), ("s", sellers.columns)], ["product", "seller"])
     assert enrich([fact, products, sellers], steps).first()["name"] == "Bea"
+
+
+@pytest.mark.parametrize("job", [cleaned_sales, repaired_sales, unread_cells])
+def test_the_code_of_a_pass_over_all_sales_is_compiled(spark, capsys, job):
+    """Java never compiles a method of more than 8,000 bytes, and running one takes many times longer."""
+    schema = "file_id long, line_no long, order_id string, product_id string, quantity string, price string, sale_date string, line_total string"
+    lines = spark.createDataFrame([(1, 1, "O1", "P1", "2", "1,50", "2025-01-02", None)], schema)  # a made-up sale
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # plans are otherwise generated only as they run
+    try:
+        job(lines).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.text import WHITESPACE, WHITESPACE_CODE_POINTS, clean_cell, to_day, to_number
-from tillroll.operators.cleaning import distinct_filled
+from tillroll.functions.text import ISO_DAY, WHITESPACE, WHITESPACE_CODE_POINTS, clean_cell, day_fails, number_fails, to_day, to_number
+from tillroll.operators.cleaning import distinct_filled, nullify_cells, type_cells
 from tillroll.plans import sqltext
 from tillroll.plans.cleaned import SALES_DAYS, SALES_NUMBERS
 from tillroll.plans.corrections import stored
@@ -27,27 +27,33 @@ DAY_FIRST = "^([0-9]{2})/([0-9]{2})/([0-9]{4})$"
 DAY_WITH_TIME = "^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?$"
 
 
-def repaired_number(c: Column) -> Column:
-    """A cleaned cell as a number, read without one currency sign and with a decimal comma where it has them."""
+def plain_numeral(c: Column) -> Column:
+    """The text of a cleaned number cell; one that is no numeral loses one currency sign and its decimal comma."""
     before = F.regexp_replace(c, SIGN_BEFORE, "$1")
     bare = F.when(before != c, before).otherwise(F.regexp_replace(c, SIGN_BEHIND, ""))
-    return F.coalesce(to_number(c), to_number(F.regexp_replace(bare, DECIMAL_COMMA, "$1.$2")))
+    return F.when(number_fails(c), F.regexp_replace(bare, DECIMAL_COMMA, "$1.$2")).otherwise(c)
 
 
-def repaired_day(c: Column) -> Column:
-    """A cleaned cell as a day, also if it is written dd/MM/yyyy or followed by a time."""
-    iso = F.regexp_replace(F.regexp_replace(c, DAY_FIRST, "$3-$2-$1"), DAY_WITH_TIME, "$1")
-    return F.coalesce(to_day(c), to_day(iso))
+def plain_day(c: Column) -> Column:
+    """The text of a cleaned day cell, as yyyy-MM-dd if it is written dd/MM/yyyy or followed by a time."""
+    return F.when(~c.rlike(ISO_DAY), F.regexp_replace(F.regexp_replace(c, DAY_FIRST, "$3-$2-$1"), DAY_WITH_TIME, "$1")).otherwise(c)
+
+
+def repaired_number(c: Column) -> Column:
+    """A cleaned cell as a number, read without one currency sign and with a decimal comma where it has them."""
+    return to_number(plain_numeral(c))
 
 
-def _repaired(name: str) -> Column:
-    c = clean_cell(name)
-    return repaired_number(c) if name in SALES_NUMBERS else repaired_day(c) if name in SALES_DAYS else c
+def repaired_day(c: Column) -> Column:
+    """A cleaned cell as a day, also if it is written dd/MM/yyyy or followed by a time."""
+    return to_day(plain_day(c))
 
 
 def repaired_sales(lines: DataFrame) -> DataFrame:
     """Distinct sales of the landed lines, unreadable cells repaired where possible and null elsewhere."""
-    return distinct_filled(lines.select(*(_repaired(c).alias(c) for c in SALES_TEXT_COLUMNS)))
+    plain = {c: plain_numeral(F.col(c)) for c in SALES_NUMBERS} | {c: plain_day(F.col(c)) for c in SALES_DAYS}
+    # Texts are made plain before they are typed, so that each repair is written and worked out once.
+    return distinct_filled(type_cells(nullify_cells(lines.select(*SALES_TEXT_COLUMNS)).withColumns(plain), SALES_NUMBERS, SALES_DAYS))
 
 
 def unread_cells(lines: DataFrame) -> DataFrame:
@@ -56,19 +62,25 @@ def unread_cells(lines: DataFrame) -> DataFrame:
     ``repaired`` is the value found for it, as text, or null.
     """
     def cell(name: str) -> Column:
-        plain = to_day(clean_cell(name)) if name in SALES_DAYS else to_number(clean_cell(name))
-        fails = clean_cell(name).isNotNull() & plain.isNull()
-        found = F.struct(F.lit(name).alias("column"), F.col(name).alias("raw"), _repaired(name).cast("string").alias("repaired"))
-        return F.when(fails, found)
+        cleaned = F.col(f"_{name}")
+        fails = day_fails(cleaned) if name in SALES_DAYS else number_fails(cleaned)
+        return F.when(fails, F.struct(F.lit(name).alias("column"), F.col(name).alias("raw"), cleaned.alias("_cleaned")))
 
-    cells = F.explode(F.array_compact(F.array(*(cell(c) for c in (*SALES_NUMBERS, *SALES_DAYS)))))
-    return lines.select("file_id", "line_no", cells.alias("cell")).select("file_id", "line_no", "cell.*").distinct()
+    names = (*SALES_NUMBERS, *SALES_DAYS)
+    cleaned = lines.select("file_id", "line_no", *names, *(clean_cell(c).alias(f"_{c}") for c in names))
+    cells = cleaned.select("file_id", "line_no", F.explode(F.array_compact(F.array(*map(cell, names)))).alias("cell"))
+    day, number = repaired_day(F.col("cell._cleaned")).cast("string"), repaired_number(F.col("cell._cleaned")).cast("string")
+    repaired = F.when(F.col("cell.column").isin(*SALES_DAYS), day).otherwise(number)
+    return cells.select("file_id", "line_no", "cell.column", "cell.raw", repaired.alias("repaired")).distinct()
 
 
 def repaired_sales_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the repaired sales, and beside them the tables ``repaired_cells`` and ``unreadable_cells``."""
+    """Store the repaired sales, and beside them the tables ``repaired_cells`` and ``unreadable_cells``.
+
+    Both are parts of ``unread_cells``, which is stored first so that the lines are searched only once for them.
+    """
     lines = read_table(spark, tables_dir, SALES, spread=True)
-    unread = unread_cells(lines)
+    unread = stored(spark, tables_dir, "unread_cells", (SALES,), lambda: unread_cells(lines))
     stored(spark, tables_dir, "repaired_cells", (SALES,), lambda: unread.where("repaired IS NOT NULL"))
     stored(spark, tables_dir, "unreadable_cells", (SALES,), lambda: unread.where("repaired IS NULL").drop("repaired"))
     return stored(spark, tables_dir, "repaired_sales", (SALES,), lambda: repaired_sales(lines))
