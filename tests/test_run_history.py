@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll.plans.cell_repairs import repaired_day, repaired_number, unread_cells
+from tillroll.plans.sales_mart import month_close_restatement
 from tillroll.plans.corrections import cleaned_amendments
 from tillroll.plans.run_history import changes_by_run, sales_of_all_runs, sales_of_run
 from tillroll.plans.sales_mart import current_sales
@@ -72,3 +73,8 @@ def test_every_unread_cell_is_listed_with_its_raw_text(spark):
     )
     found = {(r["line_no"], r["column"], r["raw"], r["repaired"]) for r in unread_cells(lines).collect()}
     assert found == {(1, "price", " 3,5 ", "3.5"), (1, "line_total", "x", None)}
+
+
+def test_months_of_sales_are_found_from_their_days_alone(spark, small_dir, capsys):
+    month_close_restatement(spark, small_dir).explain()
+    assert "ReadSchema: struct<sale_date:string>" in capsys.readouterr().out

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.text import exact_sum, revenue
+from tillroll.functions.text import clean_cell, exact_sum, revenue, to_day
 from tillroll.operators.cleaning import nullify_cells, type_cells
 from tillroll.operators.joins import JoinStep, enrich, lookup_join
 from tillroll.plans import sqltext
@@ -109,7 +109,9 @@ def month_close_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = read_table(spark, tables_dir, SALES, spread=True)
     closed = _by_month(closed_sales(lines, cleaned_amendments(read_table(spark, tables_dir, AMENDMENTS))), "closed_revenue")
     final = _by_month(consolidated_sales_upsert(spark, tables_dir), "final_revenue")
-    months = cleaned_sales(lines).where("sale_date IS NOT NULL").select(F.year("sale_date").alias("year"), F.month("sale_date").alias("month")).distinct()
+    # A dated line is never blank, so the days alone say which months there are.
+    days = lines.select(to_day(clean_cell("sale_date")).alias("sale_date")).where("sale_date IS NOT NULL")
+    months = days.select(F.year("sale_date").alias("year"), F.month("sale_date").alias("month")).distinct()
     both = months.join(closed, ["year", "month"], "left").join(final, ["year", "month"], "left").na.fill(0.0)
     return both.withColumn("restated", F.col("final_revenue") - F.col("closed_revenue"))
 
