@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import gzip
 import tempfile
 from pathlib import Path
 
@@ -12,6 +13,7 @@ from pyspark.sql import Row
 from tillroll.operators.cleaning import clean_untyped_table
 from tillroll.plans import csv_jobs, report_job
 from tillroll.plans.reports import Roles
+from tillroll.sources import files as csv_files
 from tillroll.sources.files import csv_records, loaded, read_csv_files, set_apart
 from tillroll.sources.versions import Versions
 
@@ -189,3 +191,20 @@ def test_a_large_file_is_split_unless_cells_hold_line_breaks(spark):
         assert broken.count() == 2001 and loaded(broken).where("id = 2000").first().name == "one\ntwo"
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_small_files_have_the_formats_that_their_lines_tell(spark, monkeypatch):
+    # Made-up files: plain, with a line break in a cell, with quotes in pairs, compressed, in UTF-16, and empty.
+    folder = Path(tempfile.mkdtemp())
+    texts = {"plain 1.csv": "a,b\n1,2\n", "broken.csv": 'a,b\n"1\n2",3\n', "pairs.csv": 'a;b\r\n"1";"2"\r\n', "empty.csv": ""}
+    for name, text in texts.items():
+        (folder / name).write_bytes(text.encode())
+    (folder / "packed.csv.gz").write_bytes(gzip.compress(b'a\tb\n"1\n2"\t3\n'))
+    (folder / "wide.csv").write_bytes("a|b\r\n1|2\r\n".encode("utf-16"))
+    found = {Path(f).name: how for f, how in csv_files.file_formats(spark, [str(folder)]).items()}
+    assert {name: (how.header, how.separator, how.spans_lines) for name, how in found.items()} == {
+        "plain 1.csv": ("a,b", ",", False), "broken.csv": ("a,b", ",", True), "pairs.csv": ("a;b", ";", False),
+        "packed.csv.gz": ("a\tb", "\t", True), "wide.csv": ("a|b", "|", True),
+    }
+    monkeypatch.setattr(csv_files, "SMALL_FILE", 0)
+    assert {Path(f).name: how for f, how in csv_files.file_formats(spark, [str(folder)]).items()} == found

@@ -20,7 +20,7 @@ from dataclasses import dataclass, replace
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import quoted, trim_headers
@@ -34,6 +34,8 @@ _RAW = "_raw"
 # How a file starts that isn't plain UTF-8.
 BYTE_ORDER_MARKS = {codecs.BOM_UTF8: "UTF-8", codecs.BOM_UTF16_LE: "UTF-16LE", codecs.BOM_UTF16_BE: "UTF-16BE"}
 SEPARATORS = ",;\t|"
+# Bytes of a file that a task may hold as a whole.
+SMALL_FILE = 8 << 20
 
 
 @dataclass(frozen=True, order=True)
@@ -59,17 +61,26 @@ def file_format(start: bytes) -> FileFormat:
     return FileFormat(header, max(SEPARATORS, key=bare.count), encoding, line_end)
 
 
+def _odd_quotes(line: Column) -> Column:
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"'), F.lit("")))) % 2 == 1
+
+
 def file_formats(spark: SparkSession, paths: Sequence[str]) -> dict[str, FileFormat]:
     """The format of each file that has a first line.
 
     A line with an odd number of quotes opens or closes a cell that goes on in another line. In a UTF-8 file without any,
-    each line is a record.
+    each line is a record. Small files are looked at as a whole, which takes far less time than line by line.
     """
-    lines = spark.read.text(list(paths), lineSep="\n").select("value", "_metadata.file_path", "_metadata.file_block_start")
-    lines = lines.withColumn("at", F.monotonically_increasing_id())
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"'), F.lit("")))
+    text = F.col("content").cast("string")
+    odd = F.when(text.contains('"'), F.exists(F.split(text, "\n"), _odd_quotes)).otherwise(F.lit(False))
+    small = spark.read.format("binaryFile").load(list(paths)).where((F.col("length") <= SMALL_FILE) & F.lower("path").endswith(".csv"))
+    found = small.select("_metadata.file_path", F.substring_index(text, "\n", 1).cast("binary").alias("start"), odd.alias("odd")).collect()
+    # Files that are compressed or large; Spark leaves out the others before it opens any.
+    lines = spark.read.text(list(paths), lineSep="\n")
+    lines = lines.where((F.col("_metadata.file_size") > SMALL_FILE) | ~F.lower("_metadata.file_path").endswith(".csv"))
+    lines = lines.select("value", "_metadata.file_path", "_metadata.file_block_start").withColumn("at", F.monotonically_increasing_id())
     start = F.when(F.col("file_block_start") == 0, F.struct("at", F.col("value").cast("binary").alias("start")))
-    found = lines.groupBy("file_path").agg(F.min(start)["start"].alias("start"), F.max(quotes % 2 == 1).alias("odd")).collect()
+    found += lines.groupBy("file_path").agg(F.min(start)["start"].alias("start"), F.max(_odd_quotes(F.col("value"))).alias("odd")).collect()
     formats = {unquote(r["file_path"]): (file_format(bytes(r["start"])), r["odd"]) for r in found if r["start"] is not None}
     return {f: replace(how, spans_lines=odd or how.encoding != "UTF-8" or how.line_end == "\r") for f, (how, odd) in formats.items()}
 
